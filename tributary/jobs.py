@@ -9,8 +9,13 @@ checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tributary.plans import gold, silver
+from tributary.functions.cleansing import month_start
+from tributary.operators import profile
+from tributary.plans import audits, gold, quality, reports, silver
+from tributary.schemas import RAW_TABLES, SILVER_TABLES, SUM_WHOLE
+from tributary.sources import extract_lines
 from tributary.sources.raw import RawLayer
 
 
@@ -137,3 +142,236 @@ def fact_sales_point_in_time(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines with the product version valid on the order date."""
     w = Warehouse(spark, source_dir)
     return gold.sales_with_valid_version(w.sales, w.products)
+
+
+# Reports ---------------------------------------------------------------------
+
+def sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, units and orders by customer country and product category."""
+    return reports.sales_summary(Warehouse(spark, source_dir).sales_flat)
+
+
+def customer_behavior(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer: orders, revenue, products, first and last order."""
+    return reports.customer_behavior(Warehouse(spark, source_dir).sales_flat)
+
+
+def product_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per current product: revenue, units, buyers and rank within category."""
+    return reports.product_performance(Warehouse(spark, source_dir).sales_flat)
+
+
+def top_products_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five best-selling products per category, ties included."""
+    return reports.top_products_per_category(Warehouse(spark, source_dir).sales_flat)
+
+
+def top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hundred customers with the highest revenue, ties included."""
+    return reports.top_customers(Warehouse(spark, source_dir).sales_flat)
+
+
+def sales_trends(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue with running total and change."""
+    return reports.sales_trends(Warehouse(spark, source_dir).fact_sales)
+
+
+def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Retention of first-purchase cohorts by months since the first order."""
+    return reports.cohort_retention(Warehouse(spark, source_dir).sales_flat)
+
+
+def new_vs_returning_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly new versus returning customers and their revenue."""
+    return reports.new_vs_returning_monthly(Warehouse(spark, source_dir).sales_flat)
+
+
+def category_yoy_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly category revenue with growth over the previous year."""
+    return reports.category_yoy_growth(Warehouse(spark, source_dir).sales_flat)
+
+
+def shipping_lead_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly shipping lead times and late or early-dated shipments."""
+    return reports.shipping_lead_times(Warehouse(spark, source_dir).fact_sales)
+
+
+def customer_demographics_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers by country, gender and age band, as of today."""
+    w = Warehouse(spark, source_dir)
+    return reports.customer_demographics_summary(w.dim_customers, silver.as_of_column(w.as_of))
+
+
+def approx_buyers_per_product_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sketch-based distinct buyers per product and month."""
+    return reports.approx_buyers_per_product_month(Warehouse(spark, source_dir).sales_flat)
+
+
+def order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of line amounts per category."""
+    return reports.order_value_quantiles(Warehouse(spark, source_dir).sales_flat)
+
+
+# Quality checks --------------------------------------------------------------
+
+def check_customer_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeated customer surrogates and customer ids in the dimension."""
+    return quality.check_customer_keys(Warehouse(spark, source_dir).dim_customers)
+
+
+def check_product_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product keys with several current rows, and repeated surrogates."""
+    return quality.check_product_keys(Warehouse(spark, source_dir).dim_product)
+
+
+def check_fact_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact lines missing their customer or product."""
+    return quality.check_fact_integrity(Warehouse(spark, source_dir).fact_sales)
+
+
+def _keyed_clean_tables(w: Warehouse) -> dict:
+    return {
+        "crm_cust_info": (w.customers, "cst_id"),
+        "crm_prd_info": (w.products, "prd_id"),
+        "erp_cust_az12": (w.demographics, "CID"),
+        "erp_loc_a101": (w.locations, "CID"),
+        "erp_px_g1v2": (w.categories, "ID"),
+    }
+
+
+def _clean_tables(w: Warehouse) -> dict:
+    return {
+        "silver_customers": w.customers, "silver_products": w.products,
+        "silver_sales": w.sales, "silver_demographics": w.demographics,
+        "silver_locations": w.locations, "silver_categories": w.categories,
+    }
+
+
+def _raw_tables(w: Warehouse) -> dict:
+    return {name: w.raw[name] for name in RAW_TABLES}
+
+
+def check_primary_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL or repeated natural keys of the clean tables."""
+    return quality.check_primary_key(_keyed_clean_tables(Warehouse(spark, source_dir)))
+
+
+def check_whitespace(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Text values with outer spaces in the raw tables."""
+    return quality.check_whitespace(_raw_tables(Warehouse(spark, source_dir)))
+
+
+def check_domain(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Standardized clean values outside their allowed labels."""
+    return quality.check_domain(_clean_tables(Warehouse(spark, source_dir)))
+
+
+def check_date_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean rows whose dates are out of order, per check."""
+    w = Warehouse(spark, source_dir)
+    return quality.check_date_order(w.products, w.sales)
+
+
+def check_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean order lines with missing or inconsistent measures."""
+    return quality.check_measures(Warehouse(spark, source_dir).sales)
+
+
+def orphan_sales_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly count and value of fact lines missing a dimension row."""
+    orphans = quality.check_fact_integrity(Warehouse(spark, source_dir).fact_sales)
+    return orphans.groupBy(month_start("order_date").alias("order_month"), "missing").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("sales").cast(SUM_WHOLE).alias("sales_total"))
+
+
+def silver_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failures per clean-layer check: keys, spaces, domains, dates, measures."""
+    w = Warehouse(spark, source_dir)
+    return quality.union_all([
+        quality.summary_row("primary_key",
+                            quality.check_primary_key(_keyed_clean_tables(w)), "occurrences"),
+        quality.summary_row("whitespace", quality.check_whitespace(_raw_tables(w)), "violations"),
+        quality.summary_row("domain", quality.check_domain(_clean_tables(w)), "rows"),
+        quality.summary_row("date_order", quality.check_date_order(w.products, w.sales),
+                            "violations"),
+        quality.summary_row("measures", quality.check_measures(w.sales), None),
+    ])
+
+
+def gold_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failures per presentation-layer check: customer keys, product keys, integrity."""
+    w = Warehouse(spark, source_dir)
+    return quality.union_all([
+        quality.summary_row("customer_keys", quality.check_customer_keys(w.dim_customers), None),
+        quality.summary_row("product_keys", quality.check_product_keys(w.dim_product), None),
+        quality.summary_row("fact_integrity", quality.check_fact_integrity(w.fact_sales), None),
+    ])
+
+
+# Audits ----------------------------------------------------------------------
+
+def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, NULLs, distinct values, minimum and maximum of every raw column."""
+    return profile.column_profile(_raw_tables(Warehouse(spark, source_dir)))
+
+
+def order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean order lines rolled up to one row per order."""
+    return audits.order_totals(Warehouse(spark, source_dir).sales)
+
+
+def duplicate_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw order lines delivered more than once."""
+    return audits.duplicate_lines(Warehouse(spark, source_dir).raw.sales)
+
+
+def overlapping_product_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product keys with several versions starting the same day."""
+    return audits.overlapping_versions(Warehouse(spark, source_dir).raw.products)
+
+
+def unmatched_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Category ids of current products missing from the lookup."""
+    w = Warehouse(spark, source_dir)
+    return audits.unmatched_categories(w.products, w.categories)
+
+
+def customer_key_crosswalk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Matching ERP rows per clean customer."""
+    w = Warehouse(spark, source_dir)
+    return audits.customer_key_crosswalk(w.customers, w.demographics, w.locations)
+
+
+def conform_customer_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw customer rows checked against the declared widths."""
+    return audits.conform_customer_rows(Warehouse(spark, source_dir).raw.customers)
+
+
+def sales_repair_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean order lines counted by which measure repairs fired."""
+    return audits.sales_repair_audit(Warehouse(spark, source_dir).raw.sales)
+
+
+def load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw versus clean row counts per table."""
+    w = Warehouse(spark, source_dir)
+    clean = _clean_tables(w)
+    return audits.load_reconciliation(
+        _raw_tables(w), {raw: clean[SILVER_TABLES[raw]] for raw in RAW_TABLES})
+
+
+# Extract files ---------------------------------------------------------------
+
+def sales_extract_parse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accepted extract lines typed as raw sales rows."""
+    return extract_lines.parse_extract_lines(Warehouse(spark, source_dir).raw.extract_lines)
+
+
+def sales_extract_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Extract lines failing validation, with the reason."""
+    return extract_lines.rejected_extract_lines(Warehouse(spark, source_dir).raw.extract_lines)
+
+
+def sales_extract_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per extract file: deliveries, lines, accepted and rejected."""
+    return extract_lines.extract_file_audit(Warehouse(spark, source_dir).raw.extract_lines)

@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tributary.session import shared_dir
+
 _POS_BITS = 33
 
 
@@ -28,6 +30,7 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str,
     order among themselves.  Requires a checkpoint folder on the session.
     """
     spark = df.sparkSession
+    shared_dir(spark)
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(partitions, *order)
