@@ -8,15 +8,19 @@ checkpoint folder.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.functions.cleansing import month_start
 from tributary.operators import profile
-from tributary.plans import audits, gold, quality, reports, silver
+from tributary.plans import audits, gold, increments, quality, reports, silver, warehouse
 from tributary.schemas import RAW_TABLES, SILVER_TABLES, SUM_WHOLE
+from tributary.session import new_run_dir
 from tributary.sources import extract_lines
 from tributary.sources.raw import RawLayer
+from tributary.sources.store import TableStore
 
 
 class Warehouse:
@@ -375,3 +379,84 @@ def sales_extract_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
 def sales_extract_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per extract file: deliveries, lines, accepted and rejected."""
     return extract_lines.extract_file_audit(Warehouse(spark, source_dir).raw.extract_lines)
+
+
+# Stored layers and incremental loads ------------------------------------------
+#
+# These jobs write tables.  Each run works in a fresh folder under the
+# session's shared checkpoint folder and returns what it wrote, read back.
+
+def _run_store(spark: SparkSession, job: str) -> TableStore:
+    return TableStore(spark, new_run_dir(spark, job))
+
+
+def load_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and store the six clean tables; rows written per table."""
+    w = Warehouse(spark, source_dir)
+    return warehouse.load_silver(spark, _raw_tables(w), _run_store(spark, "load_silver"))
+
+
+def load_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Audit rows of one clean-layer load: status, rows, seconds, error."""
+    w = Warehouse(spark, source_dir)
+    store = _run_store(spark, "load_report")
+    run_id = uuid.uuid4().hex
+    warehouse.load_silver(spark, _raw_tables(w), store, run_id=run_id)
+    return warehouse.load_report(store, run_id).select(
+        "layer", "table_name", "status", "rows", "rejected", "seconds", "error")
+
+
+def publish_gold(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the clean layer, then publish the dimensions and fact by name."""
+    w = Warehouse(spark, source_dir)
+    store = _run_store(spark, "publish_gold")
+    warehouse.load_silver(spark, _raw_tables(w), store)
+    return warehouse.publish_gold(spark, store)
+
+
+def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild clean and presentation layers, run all checks, record the run."""
+    w = Warehouse(spark, source_dir)
+    return warehouse.warehouse_refresh(spark, _raw_tables(w), _run_store(spark, "refresh"),
+                                       run_id=uuid.uuid4().hex)
+
+
+def delete_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the raw customers, then keep only the newest row per customer id."""
+    store = _run_store(spark, "delete_duplicates")
+    store.full_refresh(Warehouse(spark, source_dir).raw.customers, "bronze", "crm_cust_info")
+    return increments.delete_duplicates(store, "bronze", "crm_cust_info", "cst_id",
+                                        "cst_create_date")
+
+
+def append_sales_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Append accepted extract lines of new files to the stored raw sales rows."""
+    parsed = extract_lines.parse_extract_lines(Warehouse(spark, source_dir).raw.extract_lines)
+    stored = increments.append_sales_extracts(parsed, _run_store(spark, "append_extracts"))
+    return stored.select("extract_file", "line_no", *extract_lines.SALES_FIELDS)
+
+
+def sales_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge extract lines into stored clean sales, latest arrival winning."""
+    parsed = extract_lines.parse_extract_lines(Warehouse(spark, source_dir).raw.extract_lines)
+    merged = increments.sales_upsert(parsed, _run_store(spark, "sales_upsert"))
+    return merged.select(*extract_lines.SALES_FIELDS, "arrived_at")
+
+
+def silver_sales_partition_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store clean sales by order year, then add newly arrived extract lines,
+    rewriting only the years they touch."""
+    w = Warehouse(spark, source_dir)
+    store = _run_store(spark, "sales_partition_refresh")
+    increments.store_sales_by_year(w.sales, store, "sales_by_year")
+    parsed = extract_lines.parse_extract_lines(w.raw.extract_lines)
+    batch = increments.append_sales_extracts(parsed, store)
+    touched = increments.refresh_sales_years(batch, store, "sales_by_year")
+    return increments.sales_by_year(store, "sales_by_year", touched)
+
+
+def fact_sales_partitioned_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the fact partitioned by order year and month; report the folders."""
+    path = new_run_dir(spark, "fact_export") + "/fact_sales"
+    increments.export_fact_partitions(Warehouse(spark, source_dir).fact_sales, path)
+    return increments.exported_partitions(spark, path)

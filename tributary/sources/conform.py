@@ -33,14 +33,16 @@ def convert(value: Column, source: T.DataType, target: T.DataType) -> Column:
     return value.try_cast(target)
 
 
-def conform(df: DataFrame, table: str) -> DataFrame:
+def conform(df: DataFrame, table: str, keep: list[str] | None = None) -> DataFrame:
     """Rows typed to ``table``'s schema, with ``accepted`` and ``reason``.
 
     Empty text becomes NULL before conversion.  The reason names the first
     offending column in schema order: ``bad_value:<col>`` when a non-empty
     value does not convert, ``too_long:<col>`` when text is wider than the
-    declared width (trailing spaces not counted).  NULLs always fit.
+    declared width (trailing spaces not counted).  NULLs always fit.  Columns
+    named in ``keep`` are carried through unchanged.
     """
+    keep = keep or []
     schema = RAW_SCHEMAS[table]
     typed, checks = [], []
     for field in schema.fields:
@@ -61,5 +63,6 @@ def conform(df: DataFrame, table: str) -> DataFrame:
         reason = (F.when(cond, F.lit(label)) if reason is None
                   else reason.when(cond, F.lit(label)))
     reason = F.lit(None).cast("string") if reason is None else reason
-    return df.select(*typed, reason.alias("reason")).select(
-        *[f.name for f in schema.fields], F.col("reason").isNull().alias("accepted"), "reason")
+    return df.select(*typed, *keep, reason.alias("reason")).select(
+        *[f.name for f in schema.fields], *keep, F.col("reason").isNull().alias("accepted"),
+        "reason")
