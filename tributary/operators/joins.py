@@ -1,59 +1,97 @@
-"""Join operators that stay fast when one key holds a large share of the rows."""
+"""Join operators that stay fast when one key holds a large share of the rows.
+
+Two regimes, chosen from checked sizes:
+
+* The right side (a dimension) has at most ``MAX_BROADCAST_ROWS`` rows: it
+  is broadcast, the fact is never shuffled and key skew does not matter.
+* Otherwise hot keys of the left side are found with one ``freqItems`` pass
+  over the key column and the join is salted: left rows with a hot key get a
+  salt computed from a hash of the row (deterministic, so retried tasks agree)
+  and the few right rows of the hot keys are replicated once per salt value.
+  A hot key is then spread over ``salts`` tasks while the fact is scanned
+  once and shuffled once.  AQE skew-join splitting remains on as a backstop.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOT_KEY_SUPPORT = 0.01
 """A key seen in at least this share of the rows is handled as a hot key."""
 
-MAX_HOT_DIM_ROWS = 1_000_000
-"""Upper bound on dimension rows broadcast for the hot keys."""
+MAX_BROADCAST_ROWS = 500_000
+"""Largest right side broadcast whole; its row count is checked first."""
 
+SALTS = 64
+"""Number of tasks a hot key is spread over in a salted join."""
 
-def hot_keys(df: DataFrame, column: str, support: float = HOT_KEY_SUPPORT) -> list:
-    """Candidate keys with a share of at least ``support`` of the rows.
+SMALL_LOOKUP_ROWS = 100_000
+"""Largest lookup table that is broadcast; its row count is checked first."""
 
-    One distributed pass over a single column (``freqItems``); the answer holds
-    at most about 1/support values, so it is safe to bring to the driver.  It
-    may contain false positives, which only affect the plan, never the result.
+
+def hot_keys(df: DataFrame, columns: Sequence[str],
+             support: float = HOT_KEY_SUPPORT) -> dict[str, list]:
+    """Candidate hot values per column: share of the rows at least ``support``.
+
+    One distributed pass over the named columns (``freqItems``).  Each answer
+    holds at most about 1/support values, so it is safe to bring to the
+    driver; false positives only change the plan, never the result.
     """
-    row = df.select(column).stat.freqItems([column], support).collect()[0]
-    return [v for v in row[0] if v is not None]
-
-
-def left_join_split_hot(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-                        condition: Column | None = None,
-                        support: float = HOT_KEY_SUPPORT,
-                        max_hot_rows: int = MAX_HOT_DIM_ROWS) -> DataFrame:
-    """Left outer equi-join ``left.left_key = right.right_key`` that splits hot keys.
-
-    Rows of ``left`` whose key is hot join a broadcast of the matching
-    ``right`` rows (their count is checked first); all other rows take the
-    regular shuffle join.  The union is the plain left join: every left row
-    appears once per match, or once with NULLs when nothing matches.  NULL keys
-    never match.  ``left_key`` and ``right_key`` must be distinct column names;
-    ``condition`` is an optional extra join condition (a range, say).
+    row = df.select(*columns).stat.freqItems(list(columns), support).collect()[0]
+    return {c: [v for v in row[i] if v is not None] for i, c in enumerate(columns)}
+
+
+def left_join_skew_safe(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
+                        condition: Column | None = None, hot: list | None = None,
+                        right_rows: int | None = None,
+                        max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+                        support: float = HOT_KEY_SUPPORT, salts: int = SALTS) -> DataFrame:
+    """Left outer join on ``left.left_key = right.right_key`` (plus ``condition``).
+
+    Every left row appears once per match, or once with NULLs when nothing
+    matches; NULL keys never match.  ``left_key`` and ``right_key`` must be
+    distinct column names.  ``hot`` may pass hot keys found earlier (for
+    example on the un-joined fact), saving the detection pass; ``right_rows``
+    may pass the right side's row count when it is already known.
     """
     on = F.col(left_key) == F.col(right_key)
     if condition is not None:
         on = on & condition
-    keys = hot_keys(left, left_key, support)
+    if right_rows is None:
+        right_rows = right.count()
+    if right_rows <= max_broadcast_rows:
+        return left.join(F.broadcast(right), on, "left")
+    keys = hot if hot is not None else hot_keys(left, [left_key], support)[left_key]
     if not keys:
         return left.join(right, on, "left")
-    is_hot_left: Column = F.coalesce(F.col(left_key).isin(keys), F.lit(False))
-    is_hot_right: Column = F.coalesce(F.col(right_key).isin(keys), F.lit(False))
-    right_hot = right.where(is_hot_right)
-    if right_hot.count() > max_hot_rows:
-        return left.join(right, on, "left")
-    hot = left.where(is_hot_left).join(F.broadcast(right_hot), on, "left")
-    cold = left.where(~is_hot_left).join(right.where(~is_hot_right), on, "left")
-    return hot.unionByName(cold)
+    return salted_left_join(left, right, left_key, right_key, keys, condition, salts)
 
 
-SMALL_LOOKUP_ROWS = 100_000
-"""Largest lookup table that is broadcast; its row count is checked first."""
+def salted_left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
+                     keys: list, condition: Column | None = None,
+                     salts: int = SALTS) -> DataFrame:
+    """Left join where rows of the given hot keys are spread over ``salts`` tasks."""
+    hot_left = F.coalesce(F.col(left_key).isin(keys), F.lit(False))
+    hot_right = F.coalesce(F.col(right_key).isin(keys), F.lit(False))
+    row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
+    salted_left = left.withColumn(
+        "_salt", F.when(hot_left, F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)))
+    salted_right = _replicate_hot(right, hot_right, salts)
+    on = (F.col(left_key) == F.col(right_key)) & (F.col("_salt") == F.col("_rsalt"))
+    if condition is not None:
+        on = on & condition
+    return salted_left.join(salted_right, on, "left").drop("_salt", "_rsalt")
+
+
+def _replicate_hot(right: DataFrame, hot_right: Column, salts: int) -> DataFrame:
+    """Cold right rows with salt 0, and one copy of every hot-key row per salt."""
+    cold = right.select("*", F.lit(0).alias("_rsalt"))
+    copies = right.where(hot_right).select(
+        "*", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_rsalt"))
+    return cold.where(~hot_right).unionByName(copies)
 
 
 def left_join_lookup(df: DataFrame, lookup: DataFrame, on: Column,

@@ -2,9 +2,9 @@
 
 Surrogate keys are dense 1..N numbers assigned without a single-partition
 sort (``number_rows``).  The fact is built in one pass that joins the clean
-order lines to both dimensions on their natural keys; hot product and
-customer keys are split off and joined against a broadcast of their few
-dimension rows, the rest takes the shuffle join.
+order lines to both dimensions on their natural keys: a dimension within the
+checked broadcast size is broadcast; a larger one gets a salted shuffle join
+that spreads the hot product and customer keys over many tasks.
 """
 
 from __future__ import annotations
@@ -13,7 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tributary.functions.cleansing import match_key, prefer_master
-from tributary.operators.joins import left_join_lookup, left_join_split_hot
+from tributary.operators.joins import (
+    MAX_BROADCAST_ROWS,
+    hot_keys,
+    left_join_lookup,
+    left_join_skew_safe,
+)
 from tributary.operators.surrogate import number_rows
 
 FACT_COLUMNS = ("order_number", "product_okey", "customer_key", "order_date",
@@ -103,8 +108,15 @@ def enriched_sales(sales: DataFrame, customers_dim: DataFrame,
         match_key("product_key").alias("_dim_pk"), "product_okey", "product_key",
         F.col("product_number").alias("product_name"), "category", "sub_category",
         "product_line")
-    with_cust = left_join_split_hot(lines, cust, "sls_cust_id", "_dim_customer_id")
-    both = left_join_split_hot(with_cust, prod, "_pk", "_dim_pk")
+    n_cust, n_prod = cust.count(), prod.count()
+    # Hot keys matter only for a dimension too large to broadcast; they are
+    # found in one pass over the un-joined lines.
+    large = [k for k, n in (("sls_cust_id", n_cust), ("_pk", n_prod)) if n > MAX_BROADCAST_ROWS]
+    hot = hot_keys(lines, large) if large else {}
+    with_cust = left_join_skew_safe(lines, cust, "sls_cust_id", "_dim_customer_id",
+                                    hot=hot.get("sls_cust_id"), right_rows=n_cust)
+    both = left_join_skew_safe(with_cust, prod, "_pk", "_dim_pk",
+                               hot=hot.get("_pk"), right_rows=n_prod)
     return both.select(
         F.col("sls_ord_num").alias("order_number"),
         F.col("sls_order_dt").alias("order_date"),
@@ -163,7 +175,7 @@ def sales_with_valid_version(sales: DataFrame, products: DataFrame) -> DataFrame
         F.col("prd_end_dt").alias("version_end"))
     in_range = (F.col("version_start") <= F.col("sls_order_dt")) & (
         F.col("version_end").isNull() | (F.col("version_end") >= F.col("sls_order_dt")))
-    joined = left_join_split_hot(lines, versions, "_pk", "_ver_pk", condition=in_range)
+    joined = left_join_skew_safe(lines, versions, "_pk", "_ver_pk", condition=in_range)
     return joined.select(
         F.col("sls_ord_num").alias("order_number"), "sls_prd_key", "sls_cust_id",
         F.col("sls_order_dt").alias("order_date"), F.col("sls_sales").alias("sales"),
