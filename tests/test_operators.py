@@ -41,10 +41,12 @@ def test_salted_join_equals_plain_join(spark, sf001):
     assert _bag(salted) == _bag(plain.select(*salted.columns))
 
 
-def test_dense_rank_within_equals_window(spark, sf001):
+@pytest.mark.parametrize("max_window_rows", [0, 10_000_000])
+def test_dense_rank_within_equals_window(spark, sf001, max_window_rows):
     flat = jobs.sales_flat(spark, sf001)
     totals = flat.groupBy("product_okey", "category").agg(F.sum("sales").alias("revenue"))
-    ours = dense_rank_within(totals, ["category"], "revenue", "r")
+    ours = dense_rank_within(totals, ["category"], "revenue", "r",
+                             max_window_rows=max_window_rows)
     w = Window.partitionBy("category").orderBy(F.col("revenue").desc_nulls_last())
     plain = totals.withColumn("r", F.dense_rank().over(w))
     assert _bag(ours) == _bag(plain)
