@@ -9,6 +9,8 @@ that spreads the hot product and customer keys over many tasks.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,10 +47,10 @@ def enrich_customers(customers: DataFrame, demographics: DataFrame,
              .join(loc, F.col("_ck") == F.col("_lk"), "left"))
 
 
-def dim_customers(customers: DataFrame, demographics: DataFrame,
+def customer_rows(customers: DataFrame, demographics: DataFrame,
                   locations: DataFrame) -> DataFrame:
-    """Customer dimension numbered 1..N by customer id."""
-    merged = enrich_customers(customers, demographics, locations).select(
+    """Enriched customers in dimension shape, without the surrogate key."""
+    return enrich_customers(customers, demographics, locations).select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
         F.col("cst_firstname").alias("first_name"),
@@ -59,6 +61,12 @@ def dim_customers(customers: DataFrame, demographics: DataFrame,
         F.col("BDATE").alias("birthdate"),
         F.col("cst_create_date").alias("create_date"),
     )
+
+
+def dim_customers(customers: DataFrame, demographics: DataFrame,
+                  locations: DataFrame) -> DataFrame:
+    """Customer dimension numbered 1..N by customer id."""
+    merged = customer_rows(customers, demographics, locations)
     numbered = number_rows(merged, [F.col("customer_id").asc_nulls_first()], "customer_key")
     return numbered.select("customer_key", "customer_id", "customer_number", "first_name",
                            "last_name", "marital_status", "country", "gender", "birthdate",
@@ -70,11 +78,12 @@ def current_products(products: DataFrame) -> DataFrame:
     return products.where(F.col("prd_end_dt").isNull())
 
 
-def dim_product(products: DataFrame, categories: DataFrame) -> DataFrame:
-    """Current product versions with categories, numbered by (start, key)."""
-    joined = left_join_lookup(current_products(products), categories,
-                              F.col("category_id") == F.col("ID"))
-    shaped = joined.select(
+def product_rows(current: DataFrame, categories: DataFrame,
+                 carry: Sequence[str] = ()) -> DataFrame:
+    """Product versions with their category, in dimension shape without the
+    surrogate key, plus the version columns named in ``carry``."""
+    joined = left_join_lookup(current, categories, F.col("category_id") == F.col("ID"))
+    return joined.select(
         F.col("prd_id").alias("product_id"),
         "product_key",
         F.col("prd_nm").alias("product_number"),
@@ -85,7 +94,13 @@ def dim_product(products: DataFrame, categories: DataFrame) -> DataFrame:
         F.col("prd_cost").alias("cost"),
         F.col("prd_line").alias("product_line"),
         F.col("prd_start_dt").alias("p_start_date"),
+        *carry,
     )
+
+
+def dim_product(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Current product versions with categories, numbered by (start, key)."""
+    shaped = product_rows(current_products(products), categories)
     numbered = number_rows(shaped, [F.col("p_start_date").asc_nulls_first(),
                                     F.col("product_key").asc_nulls_first()], "product_okey")
     return numbered.select("product_okey", "product_id", "product_key", "product_number",
@@ -94,10 +109,11 @@ def dim_product(products: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def enriched_sales(sales: DataFrame, customers_dim: DataFrame,
-                   products_dim: DataFrame) -> DataFrame:
+                   products_dim: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Clean order lines joined to both dimensions on their natural keys.
 
-    Carries every fact column and the dimension attributes the reports use.
+    Carries every fact column and the dimension attributes the reports use,
+    plus the line columns named in ``carry`` (lineage such as the source file).
     An unmatched line keeps NULL keys; k matching dimension rows give k rows.
     """
     lines = sales.withColumn("_pk", match_key("sls_prd_key"))
@@ -127,7 +143,7 @@ def enriched_sales(sales: DataFrame, customers_dim: DataFrame,
         F.col("sls_price").alias("price"),
         "customer_key", "customer_id", "country", "gender", "birthdate",
         "product_okey", "product_key", "product_name", "category", "sub_category",
-        "product_line",
+        "product_line", *carry,
     )
 
 

@@ -8,6 +8,7 @@ the files it is replacing.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -60,6 +61,31 @@ class TableStore:
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy(*partition_by).parquet(self.path(layer, table)))
 
+    def clear_partitions(self, layer: str, table: str, column: str, values: Sequence) -> None:
+        """Empty the partitions ``column = value`` of a stored partitioned table.
+
+        A dynamic overwrite only replaces partitions that receive rows, so a
+        partition whose last rows go away is emptied here: a static-partition
+        ``INSERT OVERWRITE`` of no rows through a temporary external catalog
+        entry (dropping the entry keeps the files).
+        """
+        if not values:
+            return
+        stored = self.read(layer, table)
+        fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in stored.schema.fields)
+        data = [f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
+                for f in stored.schema.fields if f.name != column]
+        name = f"tributary_clear_{uuid.uuid4().hex[:12]}"
+        self.spark.sql(f"CREATE TABLE {name} ({fields}) USING parquet PARTITIONED BY (`{column}`) "
+                       f"LOCATION '{self.path(layer, table)}'")
+        try:
+            self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+            for value in values:
+                self.spark.sql(f"INSERT OVERWRITE {name} PARTITION (`{column}` = {value!r}) "
+                               f"SELECT {', '.join(data)} WHERE false")
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
     def replace_from_self(self, df: DataFrame, layer: str, table: str,
                           partition_by: Sequence[str] = ()) -> None:
         """Overwrite a table with rows derived from its own contents."""
