@@ -136,3 +136,20 @@ def test_customer_keys_never_change(spark, sf001, store):
     assert all(keys[i] == k for i, k in first.items() if i in keys)
     assert len(set(keys.values())) == len(keys)
     assert {r[0]: r[1] for r in again} == keys
+
+
+def test_create_layer_tables_gives_empty_typed_tables(spark, store):
+    first = {(r[0], r[1]): r[2] for r in warehouse.create_layer_tables(spark, store).collect()}
+    assert len(first) == 12
+    assert first[("bronze", "crm_sales_details")] == 9
+    assert first[("silver", "silver_products")] == 10
+    customers = spark.table("silver.silver_customers")
+    assert customers.count() == 0
+    assert customers.schema["dwh_create_date"].dataType.simpleString() == "timestamp_ntz"
+    # Rows stored in a layer table are gone after the layers are created again.
+    store.full_refresh(read_table(spark, os.environ["TEST_DATA_DIR"] + "/sf0.001",
+                                  "erp_px_g1v2"), "bronze", "erp_px_g1v2")
+    assert spark.read.parquet(store.path("bronze", "erp_px_g1v2")).count() > 0
+    again = {(r[0], r[1]): r[2] for r in warehouse.create_layer_tables(spark, store).collect()}
+    assert again == first
+    assert spark.table("bronze.erp_px_g1v2").count() == 0

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tributary.plans import gold, quality, silver
-from tributary.schemas import RAW_TABLES, SILVER_TABLES
+from tributary.schemas import RAW_SCHEMAS, RAW_TABLES, SILVER_TABLES
 from tributary.sources.csv_extract import read_extract
 from tributary.sources.store import TableStore
 
@@ -85,6 +85,36 @@ def load_bronze(spark: SparkSession, extracts_dir: str, store: TableStore,
     return spark.createDataFrame(results, schema)
 
 
+def layer_schemas(spark: SparkSession) -> dict[str, dict[str, T.StructType]]:
+    """Declared schemas of the raw tables and of the stored clean tables (the
+    clean rules' output plus the ``dwh_create_date`` load stamp)."""
+    empty = {t: spark.createDataFrame([], schema) for t, schema in RAW_SCHEMAS.items()}
+    stamp = T.StructField("dwh_create_date", T.TimestampNTZType())
+    clean = {name: T.StructType([*df.schema.fields, stamp])
+             for name, df in clean_tables(empty).items()}
+    return {"bronze": dict(RAW_SCHEMAS), "silver": clean}
+
+
+def create_layer_tables(spark: SparkSession, store: TableStore) -> DataFrame:
+    """Create the raw and clean layers as databases with empty typed tables.
+
+    Each layer is a database located under the store's root; each table is
+    emptied (an empty write replaces its files) and registered again, so
+    rerunning gives the same empty layers.  Returns (layer, table_name,
+    columns) read back from the catalog.
+    """
+    rows = []
+    for layer, tables in layer_schemas(spark).items():
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{store.root}/{layer}'")
+        for name, schema in tables.items():
+            store.full_refresh(spark.createDataFrame([], schema), layer, name)
+            spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
+            spark.sql(f"CREATE TABLE {layer}.{name} USING parquet "
+                      f"LOCATION '{store.path(layer, name)}'")
+            rows.append((layer, name, len(spark.table(f"{layer}.{name}").columns)))
+    return spark.createDataFrame(rows, "layer string, table_name string, columns bigint")
+
+
 def stored_raw(store: TableStore) -> dict[str, DataFrame]:
     return {t: store.read("bronze", t) for t in RAW_TABLES}
 
