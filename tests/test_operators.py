@@ -16,11 +16,12 @@ def _bag(df):
     return sorted((tuple(r) for r in df.collect()), key=lambda t: tuple(map(str, t)))
 
 
-@pytest.mark.parametrize("partitions", [1, 3, 16])
-def test_number_rows_equals_global_row_number(spark, sf001, partitions):
+@pytest.mark.parametrize("partitions,single_task_rows",
+                         [(1, 0), (3, 0), (16, 0), (16, 1_000_000)])
+def test_number_rows_equals_global_row_number(spark, sf001, partitions, single_task_rows):
     sales = read_table(spark, sf001, "crm_sales_details").select("sls_ord_num", "sls_cust_id")
     order = [F.col("sls_cust_id").asc_nulls_first(), F.col("sls_ord_num").asc_nulls_first()]
-    ours = number_rows(sales, order, "n", partitions)
+    ours = number_rows(sales, order, "n", partitions, single_task_rows)
     keys = sorted(r.n for r in ours.collect())
     assert keys == list(range(1, sales.count() + 1))
     # Numbers follow the order: the key sequence sorted by n is non-decreasing.
