@@ -69,6 +69,25 @@ class Warehouse:
             self._dims["product"] = gold.dim_product(self.products, self.categories)
         return self._dims["product"]
 
+    @property
+    def customer_rows(self) -> DataFrame:
+        """Customer dimension rows without surrogate keys."""
+        return gold.customer_rows(self.customers, self.demographics, self.locations)
+
+    @property
+    def product_rows(self) -> DataFrame:
+        """Current-product dimension rows without surrogate keys."""
+        return gold.product_rows(gold.current_products(self.products), self.categories)
+
+    @property
+    def sales_attributes(self) -> DataFrame:
+        """The rows of ``sales_flat`` without its two surrogate keys.
+
+        Joined on natural keys only, so reports that never show a key skip
+        numbering the dimensions (a range partition and a checkpoint of each).
+        """
+        return gold.enriched_sales(self.sales, self.customer_rows, self.product_rows)
+
     @property
     def enriched_sales(self) -> DataFrame:
         return gold.enriched_sales(self.sales, self.dim_customers, self.dim_product)
@@ -152,12 +171,12 @@ def fact_sales_point_in_time(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue, units and orders by customer country and product category."""
-    return reports.sales_summary(Warehouse(spark, source_dir).sales_flat)
+    return reports.sales_summary(Warehouse(spark, source_dir).sales_attributes)
 
 
 def customer_behavior(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per customer: orders, revenue, products, first and last order."""
-    return reports.customer_behavior(Warehouse(spark, source_dir).sales_flat)
+    return reports.customer_behavior(Warehouse(spark, source_dir).sales_attributes)
 
 
 def product_performance(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -172,38 +191,38 @@ def top_products_per_category(spark: SparkSession, source_dir: str) -> DataFrame
 
 def top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hundred customers with the highest revenue, ties included."""
-    return reports.top_customers(Warehouse(spark, source_dir).sales_flat)
+    return reports.top_customers(Warehouse(spark, source_dir).sales_attributes)
 
 
 def sales_trends(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly revenue with running total and change."""
-    return reports.sales_trends(Warehouse(spark, source_dir).fact_sales)
+    return reports.sales_trends(Warehouse(spark, source_dir).sales_attributes)
 
 
 def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Retention of first-purchase cohorts by months since the first order."""
-    return reports.cohort_retention(Warehouse(spark, source_dir).sales_flat)
+    return reports.cohort_retention(Warehouse(spark, source_dir).sales_attributes)
 
 
 def new_vs_returning_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly new versus returning customers and their revenue."""
-    return reports.new_vs_returning_monthly(Warehouse(spark, source_dir).sales_flat)
+    return reports.new_vs_returning_monthly(Warehouse(spark, source_dir).sales_attributes)
 
 
 def category_yoy_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     """Yearly category revenue with growth over the previous year."""
-    return reports.category_yoy_growth(Warehouse(spark, source_dir).sales_flat)
+    return reports.category_yoy_growth(Warehouse(spark, source_dir).sales_attributes)
 
 
 def shipping_lead_times(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly shipping lead times and late or early-dated shipments."""
-    return reports.shipping_lead_times(Warehouse(spark, source_dir).fact_sales)
+    return reports.shipping_lead_times(Warehouse(spark, source_dir).sales_attributes)
 
 
 def customer_demographics_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers by country, gender and age band, as of today."""
     w = Warehouse(spark, source_dir)
-    return reports.customer_demographics_summary(w.dim_customers, silver.as_of_column(w.as_of))
+    return reports.customer_demographics_summary(w.customer_rows, silver.as_of_column(w.as_of))
 
 
 def approx_buyers_per_product_month(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -213,7 +232,7 @@ def approx_buyers_per_product_month(spark: SparkSession, source_dir: str) -> Dat
 
 def order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of line amounts per category."""
-    return reports.order_value_quantiles(Warehouse(spark, source_dir).sales_flat)
+    return reports.order_value_quantiles(Warehouse(spark, source_dir).sales_attributes)
 
 
 # Quality checks --------------------------------------------------------------

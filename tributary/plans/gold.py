@@ -115,13 +115,18 @@ def enriched_sales(sales: DataFrame, customers_dim: DataFrame,
     Carries every fact column and the dimension attributes the reports use,
     plus the line columns named in ``carry`` (lineage such as the source file).
     An unmatched line keeps NULL keys; k matching dimension rows give k rows.
+    Dimension rows without surrogate keys (``customer_rows``, ``product_rows``)
+    give the same rows without the key columns, for reports that never show a
+    key and so need not pay for numbering the dimensions.
     """
     lines = sales.withColumn("_pk", match_key("sls_prd_key"))
+    customer_key = [c for c in ("customer_key",) if c in customers_dim.columns]
+    product_key = [c for c in ("product_okey",) if c in products_dim.columns]
     cust = customers_dim.select(
-        F.col("customer_id").alias("_dim_customer_id"), "customer_key", "customer_id",
+        F.col("customer_id").alias("_dim_customer_id"), *customer_key, "customer_id",
         "country", "gender", "birthdate")
     prod = products_dim.select(
-        match_key("product_key").alias("_dim_pk"), "product_okey", "product_key",
+        match_key("product_key").alias("_dim_pk"), *product_key, "product_key",
         F.col("product_number").alias("product_name"), "category", "sub_category",
         "product_line")
     n_cust, n_prod = cust.count(), prod.count()
@@ -141,8 +146,8 @@ def enriched_sales(sales: DataFrame, customers_dim: DataFrame,
         F.col("sls_sales").alias("sales"),
         F.col("sls_quantity").alias("quantity"),
         F.col("sls_price").alias("price"),
-        "customer_key", "customer_id", "country", "gender", "birthdate",
-        "product_okey", "product_key", "product_name", "category", "sub_category",
+        *customer_key, "customer_id", "country", "gender", "birthdate",
+        *product_key, "product_key", "product_name", "category", "sub_category",
         "product_line", *carry,
     )
 
