@@ -88,6 +88,13 @@ class Warehouse:
         """
         return gold.enriched_sales(self.sales, self.customer_rows, self.product_rows)
 
+    @property
+    def sales_with_product_keys(self) -> DataFrame:
+        """The rows of ``sales_flat`` with the product key but no customer key,
+        for product reports: the customer dimension, the largest, is not
+        numbered."""
+        return gold.enriched_sales(self.sales, self.customer_rows, self.dim_product)
+
     @property
     def enriched_sales(self) -> DataFrame:
         return gold.enriched_sales(self.sales, self.dim_customers, self.dim_product)
@@ -181,12 +188,12 @@ def customer_behavior(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def product_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per current product: revenue, units, buyers and rank within category."""
-    return reports.product_performance(Warehouse(spark, source_dir).sales_flat)
+    return reports.product_performance(Warehouse(spark, source_dir).sales_with_product_keys)
 
 
 def top_products_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Five best-selling products per category, ties included."""
-    return reports.top_products_per_category(Warehouse(spark, source_dir).sales_flat)
+    return reports.top_products_per_category(Warehouse(spark, source_dir).sales_with_product_keys)
 
 
 def top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -227,7 +234,7 @@ def customer_demographics_summary(spark: SparkSession, source_dir: str) -> DataF
 
 def approx_buyers_per_product_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sketch-based distinct buyers per product and month."""
-    return reports.approx_buyers_per_product_month(Warehouse(spark, source_dir).sales_flat)
+    return reports.approx_buyers_per_product_month(Warehouse(spark, source_dir).sales_with_product_keys)
 
 
 def order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
