@@ -309,7 +309,8 @@ def check_measures(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def orphan_sales_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly count and value of fact lines missing a dimension row."""
-    orphans = quality.check_fact_integrity(Warehouse(spark, source_dir).fact_sales)
+    orphans = quality.check_fact_integrity(Warehouse(spark, source_dir).sales_attributes,
+                                           "customer_id", "product_key")
     return orphans.groupBy(month_start("order_date").alias("order_month"), "missing").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("sales").cast(SUM_WHOLE).alias("sales_total"))
 

@@ -60,10 +60,16 @@ def missing_reference(customer_key: str = "customer_key",
              .when(no_p, F.lit("product")))
 
 
-def check_fact_integrity(fact: DataFrame) -> DataFrame:
-    """Fact rows whose customer or product is missing, each reported once."""
-    return (fact.where(F.col("customer_key").isNull() | F.col("product_okey").isNull())
-                .withColumn("missing", missing_reference()))
+def check_fact_integrity(fact: DataFrame, customer_key: str = "customer_key",
+                         product_key: str = "product_okey") -> DataFrame:
+    """Fact rows whose customer or product is missing, each reported once.
+
+    The key columns may also be the dimensions' natural keys of order lines
+    joined on natural keys: a dimension row always has one, so it is NULL
+    exactly when no dimension row matched.
+    """
+    return (fact.where(F.col(customer_key).isNull() | F.col(product_key).isNull())
+                .withColumn("missing", missing_reference(customer_key, product_key)))
 
 
 def check_primary_key(tables: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
