@@ -1,5 +1,7 @@
 """Operators agree with their plain (single-task or brute-force) versions."""
 
+import datetime
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from tributary.functions.cleansing import match_key
 from tributary.operators.joins import hot_keys, left_join_skew_safe
 from tributary.operators.ranking import dense_rank_within, rank_at_most
 from tributary.operators.surrogate import number_rows
+from tributary.operators.windows import close_validity
 from tributary.sources.raw import read_table
 
 
@@ -90,3 +93,26 @@ def test_quantiles_within_rank_error(spark, sf001):
             hi = n - 1 - vals[::-1].index(got)
             goal = target * n
             assert lo - 0.01 * n <= goal <= hi + 1 + 0.01 * n
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_close_validity_by_numbering_equals_window(spark, request, folder):
+    raw = read_table(spark, request.getfixturevalue(folder), "crm_prd_info")
+    args = (["prd_key"], "prd_start_dt", "prd_end_dt", ["prd_id"])
+    by_window = close_validity(raw, *args)
+    by_numbers = close_validity(raw, *args, max_window_rows=0)
+    assert by_numbers.columns == by_window.columns
+    assert _bag(by_numbers) == _bag(by_window)
+
+
+def test_close_validity_null_keys_and_starts(spark):
+    d = datetime.date
+    rows = spark.createDataFrame(
+        [(1, "A", d(2020, 1, 1)), (2, "A", None), (3, "A", d(2021, 1, 1)), (4, None, d(2020, 1, 1)),
+         (5, None, d(2022, 1, 1)), (6, "B", d(2020, 5, 5))],
+        "id bigint, k string, s date")
+    for limit in (0, 100):
+        got = {r["id"]: r["e"] for r in
+               close_validity(rows, ["k"], "s", "e", ["id"], max_window_rows=limit).collect()}
+        assert got == {2: d(2019, 12, 31), 1: d(2020, 12, 31), 3: None, 4: d(2021, 12, 31),
+                       5: None, 6: None}
