@@ -39,7 +39,7 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str,
     """
     spark = df.sparkSession
     shared_dir(spark)
-    if df.count() <= single_task_rows:
+    if df.limit(single_task_rows + 1).count() <= single_task_rows:
         numbered = df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
         return numbered.checkpoint(eager=True)
     if partitions is None:

@@ -50,7 +50,7 @@ def close_validity(df: DataFrame, keys: Sequence[str], start: str, end: str,
     the row numbered one higher when it has the same key: an equi-join.
     """
     order = [F.col(start).asc_nulls_first(), *[F.col(t).asc_nulls_last() for t in tie_breakers]]
-    if df.count() <= max_window_rows:
+    if df.limit(max_window_rows + 1).count() <= max_window_rows:
         w = Window.partitionBy(*keys).orderBy(*order)
         return df.withColumn(end, F.date_sub(F.lead(F.col(start)).over(w), 1))
     numbered = number_rows(df, [*[F.col(k).asc_nulls_first() for k in keys], *order], "_n")
