@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm import mixing, pieces, quality, secrets, simhash
+from tributary.llm import mixing, pieces, quality, secrets, simhash, topk, vectors
 from tributary.llm.shared import read
 
 SHINGLE_WORDS = 3
@@ -67,3 +67,14 @@ def sampled_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
     encoded = pieces.encode(docs, model)
     return encoded.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"),
                           pieces.decode(F.col("pieces"), model).eqNullSafe(F.col("text")).alias("lossless"))
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten highest inner products for every hundredth vector."""
+    rows = read(spark, source_dir, "embeddings")
+    return topk.top_k(rows, F.coalesce(F.col("vec_id") % 100 == 0, F.lit(False)), 10)
+
+
+def near_duplicate_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Links and groups of the vectors of equal label with a cosine of 0.93 or more."""
+    return vectors.similar_vectors(read(spark, source_dir, "embeddings"), 0.93)
