@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm import mixing, pieces, quality, secrets, simhash, topk, vectors
+from tributary.llm import mixing, pieces, quality, repeats, secrets, simhash, topk, vectors
 from tributary.llm.shared import read
 
 SHINGLE_WORDS = 3
@@ -78,3 +78,9 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """Links and groups of the vectors of equal label with a cosine of 0.93 or more."""
     return vectors.similar_vectors(read(spark, source_dir, "embeddings"), 0.93)
+
+
+def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words of every document left after passages of earlier documents are removed."""
+    cleaned = repeats.without_repeats(read(spark, source_dir, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -53,3 +53,10 @@ def word_hashes(text: bytes | None) -> np.ndarray:
     parts = _BYTE_CODES[data] * _Powers.up[:len(data)]
     parts[_SPACE[data]] = 0
     return mix(np.add.reduceat(parts, starts) * _Powers.down[starts])
+
+
+def range_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word range: equal ranges have equal hashes."""
+    _Powers.reach(len(words))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * _Powers.up[:len(words)])])
+    return mix((sums[ends] - sums[starts]) * _Powers.down[starts])
