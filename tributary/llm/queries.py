@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm import mixing, pieces, quality, repeats, secrets, simhash, topk, vectors
+from tributary.llm import extraction, mixing, pieces, quality, repeats, secrets, simhash, topk, vectors
 from tributary.llm.shared import read
 
 SHINGLE_WORDS = 3
@@ -84,3 +84,9 @@ def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame
     """Words of every document left after passages of earlier documents are removed."""
     cleaned = repeats.without_repeats(read(spark, source_dir, "documents"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Main text of every page, with its number of characters."""
+    pages = extraction.with_main_text(read(spark, source_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("bigint").alias("n_chars"))
