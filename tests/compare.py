@@ -9,15 +9,25 @@ import os
 from collections import Counter
 
 import duckdb
+from pyspark.sql import SparkSession
 
+from tributary import jobs
 from tributary.plans.reference_sql import reference_sql
 from tributary.schemas import RAW_TABLES
 
 TABLES = RAW_TABLES + ("sales_extract_lines",)
 
 
+FROM_SPARK = ("silver_sales", "silver_demographics", "silver_locations")
+"""Clean tables without reference SQL: their rules are tested with written-out rows, and
+the SQL of later layers reads the tables themselves."""
+
+
 def duckdb_rows(source_dir: str, name: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
+    spark = SparkSession.getActiveSession()
+    for layer in FROM_SPARK:
+        con.register(layer, getattr(jobs, layer)(spark, source_dir).toArrow())
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = os.path.join(source_dir, f"{t}.parquet")

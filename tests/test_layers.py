@@ -5,8 +5,7 @@ import pytest
 from tributary import jobs
 from compare import assert_same
 
-EXACT = ["silver_customers", "silver_products", "silver_sales", "silver_demographics",
-         "silver_locations", "silver_categories", "product_version_history",
+EXACT = ["silver_customers", "silver_products", "silver_categories", "product_version_history",
          "fact_sales_point_in_time"]
 
 

@@ -19,12 +19,11 @@ def _bag(df):
     return sorted((tuple(r) for r in df.collect()), key=lambda t: tuple(map(str, t)))
 
 
-@pytest.mark.parametrize("partitions,single_task_rows",
-                         [(1, 0), (3, 0), (16, 0), (16, 1_000_000)])
-def test_number_rows_equals_global_row_number(spark, sf001, partitions, single_task_rows):
+@pytest.mark.parametrize("partitions", [1, 3, 16])
+def test_number_rows_equals_global_row_number(spark, sf001, partitions):
     sales = read_table(spark, sf001, "crm_sales_details").select("sls_ord_num", "sls_cust_id")
     order = [F.col("sls_cust_id").asc_nulls_first(), F.col("sls_ord_num").asc_nulls_first()]
-    ours = number_rows(sales, order, "n", partitions, single_task_rows)
+    ours = number_rows(sales, order, "n", partitions)
     keys = sorted(r.n for r in ours.collect())
     assert keys == list(range(1, sales.count() + 1))
     # Numbers follow the order: the key sequence sorted by n is non-decreasing.
@@ -45,12 +44,10 @@ def test_salted_join_equals_plain_join(spark, sf001):
     assert _bag(salted) == _bag(plain.select(*salted.columns))
 
 
-@pytest.mark.parametrize("max_window_rows", [0, 10_000_000])
-def test_dense_rank_within_equals_window(spark, sf001, max_window_rows):
+def test_dense_rank_within_equals_window(spark, sf001):
     flat = jobs.sales_flat(spark, sf001)
     totals = flat.groupBy("product_okey", "category").agg(F.sum("sales").alias("revenue"))
-    ours = dense_rank_within(totals, ["category"], "revenue", "r",
-                             max_window_rows=max_window_rows)
+    ours = dense_rank_within(totals, ["category"], "revenue", "r")
     w = Window.partitionBy("category").orderBy(F.col("revenue").desc_nulls_last())
     plain = totals.withColumn("r", F.dense_rank().over(w))
     assert _bag(ours) == _bag(plain)
@@ -96,13 +93,13 @@ def test_quantiles_within_rank_error(spark, sf001):
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_close_validity_by_numbering_equals_window(spark, request, folder):
+def test_close_validity_equals_window_per_key(spark, request, folder):
     raw = read_table(spark, request.getfixturevalue(folder), "crm_prd_info")
-    args = (["prd_key"], "prd_start_dt", "prd_end_dt", ["prd_id"])
-    by_window = close_validity(raw, *args)
-    by_numbers = close_validity(raw, *args, max_window_rows=0)
-    assert by_numbers.columns == by_window.columns
-    assert _bag(by_numbers) == _bag(by_window)
+    order = Window.partitionBy("prd_key").orderBy(F.col("prd_start_dt").asc_nulls_first(), "prd_id")
+    by_window = raw.withColumn("prd_end_dt", F.date_sub(F.lead("prd_start_dt").over(order), 1))
+    closed = close_validity(raw, ["prd_key"], "prd_start_dt", "prd_end_dt", ["prd_id"])
+    assert closed.columns == by_window.columns
+    assert _bag(closed) == _bag(by_window)
 
 
 def test_close_validity_null_keys_and_starts(spark):
@@ -111,8 +108,6 @@ def test_close_validity_null_keys_and_starts(spark):
         [(1, "A", d(2020, 1, 1)), (2, "A", None), (3, "A", d(2021, 1, 1)), (4, None, d(2020, 1, 1)),
          (5, None, d(2022, 1, 1)), (6, "B", d(2020, 5, 5))],
         "id bigint, k string, s date")
-    for limit in (0, 100):
-        got = {r["id"]: r["e"] for r in
-               close_validity(rows, ["k"], "s", "e", ["id"], max_window_rows=limit).collect()}
-        assert got == {2: d(2019, 12, 31), 1: d(2020, 12, 31), 3: None, 4: d(2021, 12, 31),
-                       5: None, 6: None}
+    got = {r["id"]: r["e"] for r in close_validity(rows, ["k"], "s", "e", ["id"]).collect()}
+    assert got == {2: d(2019, 12, 31), 1: d(2020, 12, 31), 3: None, 4: d(2021, 12, 31),
+                   5: None, 6: None}

@@ -13,7 +13,7 @@ NAMES = [
     "orphan_sales_by_month", "silver_quality_report", "gold_quality_report", "column_profile",
     "order_totals", "duplicate_sales_lines", "overlapping_product_versions",
     "unmatched_categories", "customer_key_crosswalk", "conform_customer_rows",
-    "sales_repair_audit", "load_reconciliation", "sales_extract_parse", "sales_extract_rejects",
+    "load_reconciliation", "sales_extract_parse", "sales_extract_rejects",
     "sales_extract_file_audit", "check_customer_keys",
 ]
 

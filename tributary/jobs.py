@@ -398,9 +398,13 @@ def sales_extract_parse(spark: SparkSession, source_dir: str) -> DataFrame:
     return extract_lines.parse_extract_lines(Warehouse(spark, source_dir).raw.extract_lines)
 
 
-def sales_extract_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Extract lines failing validation, with the reason."""
-    return extract_lines.rejected_extract_lines(Warehouse(spark, source_dir).raw.extract_lines)
+def sales_extract_rejects(spark: SparkSession, source_dir: str,
+                          store_dir: str | None = None) -> DataFrame:
+    """Extract lines failing validation, with the reason, stored in a quarantine table."""
+    store = _run_store(spark, "extract_rejects", store_dir)
+    store.full_refresh(extract_lines.rejected_extract_lines(
+        Warehouse(spark, source_dir).raw.extract_lines), "audit", "rejected_extract_lines")
+    return store.read("audit", "rejected_extract_lines")
 
 
 def sales_extract_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -410,71 +414,76 @@ def sales_extract_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Stored layers and incremental loads ------------------------------------------
 #
-# These jobs write tables.  Each run works in a fresh folder under the
-# session's shared checkpoint folder and returns what it wrote, read back.
+# These jobs write tables and return what they wrote, read back.  The tables
+# live in store_dir, where the next run finds them; without it, each run works
+# in a fresh folder under the session's shared checkpoint folder.
 
-def _run_store(spark: SparkSession, job: str) -> TableStore:
-    return TableStore(spark, new_run_dir(spark, job))
+def _run_store(spark: SparkSession, job: str, store_dir: str | None) -> TableStore:
+    return TableStore(spark, store_dir or new_run_dir(spark, job))
 
 
-def load_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+def load_silver(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Build and store the six clean tables; rows written per table."""
     w = Warehouse(spark, source_dir)
-    return warehouse.load_silver(spark, _raw_tables(w), _run_store(spark, "load_silver"))
+    return warehouse.load_silver(spark, _raw_tables(w), _run_store(spark, "load_silver", store_dir))
 
 
-def load_report(spark: SparkSession, source_dir: str) -> DataFrame:
+def load_report(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Audit rows of one clean-layer load: status, rows, seconds, error."""
     w = Warehouse(spark, source_dir)
-    store = _run_store(spark, "load_report")
+    store = _run_store(spark, "load_report", store_dir)
     run_id = uuid.uuid4().hex
     warehouse.load_silver(spark, _raw_tables(w), store, run_id=run_id)
     return warehouse.load_report(store, run_id).select(
         "layer", "table_name", "status", "rows", "rejected", "seconds", "error")
 
 
-def publish_gold(spark: SparkSession, source_dir: str) -> DataFrame:
+def publish_gold(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Load the clean layer, then publish the dimensions and fact by name."""
     w = Warehouse(spark, source_dir)
-    store = _run_store(spark, "publish_gold")
+    store = _run_store(spark, "publish_gold", store_dir)
     warehouse.load_silver(spark, _raw_tables(w), store)
     return warehouse.publish_gold(spark, store)
 
 
-def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rebuild clean and presentation layers, run all checks, record the run."""
+def warehouse_refresh(spark: SparkSession, source_dir: str, store_dir: str | None = None,
+                      run_id: str | None = None) -> DataFrame:
+    """Rebuild clean and presentation layers, run all checks, record the run.
+
+    Called again with the same store and run id, it resumes a stopped run.
+    """
     w = Warehouse(spark, source_dir)
-    return warehouse.warehouse_refresh(spark, _raw_tables(w), _run_store(spark, "refresh"),
-                                       run_id=uuid.uuid4().hex)
+    return warehouse.warehouse_refresh(spark, _raw_tables(w), _run_store(spark, "refresh", store_dir),
+                                       run_id=run_id or uuid.uuid4().hex)
 
 
-def delete_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+def delete_duplicates(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store the raw customers, then keep only the newest row per customer id."""
-    store = _run_store(spark, "delete_duplicates")
+    store = _run_store(spark, "delete_duplicates", store_dir)
     store.full_refresh(Warehouse(spark, source_dir).raw.customers, "bronze", "crm_cust_info")
     return increments.delete_duplicates(store, "bronze", "crm_cust_info", "cst_id",
                                         "cst_create_date")
 
 
-def append_sales_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
+def append_sales_extracts(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Append accepted extract lines of new files to the stored raw sales rows."""
     parsed = extract_lines.parse_extract_lines(Warehouse(spark, source_dir).raw.extract_lines)
-    stored = increments.append_sales_extracts(parsed, _run_store(spark, "append_extracts"))
+    stored = increments.append_sales_extracts(parsed, _run_store(spark, "append_extracts", store_dir))
     return stored.select("extract_file", "line_no", *extract_lines.SALES_FIELDS)
 
 
-def sales_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+def sales_upsert(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merge extract lines into stored clean sales, latest arrival winning."""
     parsed = extract_lines.parse_extract_lines(Warehouse(spark, source_dir).raw.extract_lines)
-    merged = increments.sales_upsert(parsed, _run_store(spark, "sales_upsert"))
+    merged = increments.sales_upsert(parsed, _run_store(spark, "sales_upsert", store_dir))
     return merged.select(*extract_lines.SALES_FIELDS, "arrived_at")
 
 
-def silver_sales_partition_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+def silver_sales_partition_refresh(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store clean sales by order year, then add newly arrived extract lines,
     rewriting only the years they touch."""
     w = Warehouse(spark, source_dir)
-    store = _run_store(spark, "sales_partition_refresh")
+    store = _run_store(spark, "sales_partition_refresh", store_dir)
     increments.store_sales_by_year(w.sales, store, "sales_by_year")
     parsed = extract_lines.parse_extract_lines(w.raw.extract_lines)
     batch = increments.append_sales_extracts(parsed, store)

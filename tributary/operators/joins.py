@@ -65,16 +65,17 @@ def left_join_skew_safe(left: DataFrame, right: DataFrame, left_key: str, right_
     if right_rows <= max_broadcast_rows:
         return left.join(F.broadcast(right), on, "left")
     keys = hot if hot is not None else hot_keys(left, [left_key], support)[left_key]
-    if not keys:
-        return left.join(right, on, "left")
     return salted_left_join(left, right, left_key, right_key, keys, condition, salts)
 
 
 def salted_left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                      keys: list, condition: Column | None = None,
                      salts: int = SALTS) -> DataFrame:
-    """Left join where rows of the given hot keys are spread over ``salts`` tasks."""
-    hot_left = F.coalesce(F.col(left_key).isin(keys), F.lit(False))
+    """Left join where rows of the given hot keys are spread over ``salts`` tasks.
+
+    Rows with a NULL key match nothing and are spread in the same way.
+    """
+    hot_left = F.coalesce(F.col(left_key).isin(keys), F.lit(True)) | F.col(left_key).isNull()
     hot_right = F.coalesce(F.col(right_key).isin(keys), F.lit(False))
     row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
     salted_left = left.withColumn(

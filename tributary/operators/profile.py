@@ -41,7 +41,10 @@ def _order_key(value: Column, data_type: T.DataType) -> Column:
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per (table_name, column_name) with rows, nulls, distinct, min, max."""
+    """One row per (table_name, column_name) with rows, nulls, distinct, min, max.
+
+    An empty table has its columns listed with zero rows.
+    """
     cells = []
     for name, df in tables.items():
         entries = [F.struct(F.lit(f.name).alias("column_name"),
@@ -55,7 +58,7 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.first("num").alias("num"),
         F.first("is_text").alias("is_text"))
     present = F.col("text").isNotNull()
-    return values.groupBy("table_name", "column_name").agg(
+    found = values.groupBy("table_name", "column_name").agg(
         F.sum("n").cast("bigint").alias("rows"),
         F.coalesce(F.sum(F.when(~present, F.col("n"))), F.lit(0)).cast("bigint").alias("nulls"),
         F.count("text").alias("distinct_values"),
@@ -70,3 +73,7 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
         F.when(F.col("_is_text"), F.col("_max_text")).otherwise(F.col("_max_num"))
          .alias("max_value"),
     )
+    listed = [(name, column) for name, df in tables.items() for column in df.columns]
+    every = found.sparkSession.createDataFrame(listed, "table_name string, column_name string")
+    return every.join(found, ["table_name", "column_name"], "left").fillna(
+        0, ["rows", "nulls", "distinct_values"])

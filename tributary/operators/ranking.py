@@ -10,34 +10,19 @@ from pyspark.sql import functions as F
 from tributary.operators.surrogate import number_rows
 
 
-MAX_WINDOW_ROWS = 2_000_000
-"""Inputs up to this many rows are ranked with a window per group: no group,
-and so no task, can then hold more rows than this."""
-
-
 def dense_rank_within(df: DataFrame, groups: Sequence[str], value: str, name: str,
-                      descending: bool = True, max_window_rows: int = MAX_WINDOW_ROWS
-                      ) -> DataFrame:
+                      descending: bool = True) -> DataFrame:
     """Add ``name``: dense rank of ``value`` within ``groups`` (NULL values rank last).
 
-    The input (typically an aggregate) is checkpointed once and counted.  Up
-    to ``max_window_rows`` rows a window partitioned by the groups is used.
-    Beyond that a window would sort a whole, possibly huge, group in one task;
-    instead the distinct (group, value) pairs are numbered globally in rank
-    order with ``number_rows``, and a pair's rank is its number minus the
-    first number of its group, plus one.  NULL group values form one group.
+    A window would sort a whole, possibly huge, group in one task.  Instead the
+    distinct (group, value) pairs are numbered globally in rank order with
+    ``number_rows``, and a pair's rank is its number minus the first number of
+    its group, plus one.  The input (typically an aggregate) is checkpointed
+    once.  NULL group values form one group.
     """
     order_value: Column = (F.col(value).desc_nulls_last() if descending
                            else F.col(value).asc_nulls_last())
     df = df.checkpoint(eager=True)
-    if df.count() <= max_window_rows:
-        w = Window.partitionBy(*groups).orderBy(order_value)
-        return df.withColumn(name, F.dense_rank().over(w))
-    return _distributed_dense_rank(df, groups, value, name, order_value)
-
-
-def _distributed_dense_rank(df: DataFrame, groups: Sequence[str], value: str, name: str,
-                            order_value: Column) -> DataFrame:
     pairs = df.select(*groups, value).distinct()
     numbered = number_rows(pairs, [*[F.col(g).asc_nulls_first() for g in groups], order_value],
                            "_pair_no")

@@ -1,9 +1,8 @@
 """Dense surrogate keys numbered 1..N in a global order, without a single task.
 
 ``row_number()`` over a window with no partitioning moves every row into one
-partition; that is used only for inputs whose counted size is small.  Larger
-inputs are range-partitioned on the sort key, sorted within
-partitions and written to a reliable checkpoint, which freezes both the
+partition.  Instead, the rows are range-partitioned on the sort key, sorted
+within partitions and written to a reliable checkpoint, which freezes both the
 partitioning and the row order.  Each row's position inside its partition
 comes from ``monotonically_increasing_id`` (partition index in the upper bits,
 position in the lower 33), and the offset of each partition is the running sum
@@ -22,14 +21,8 @@ from tributary.session import shared_dir
 
 _POS_BITS = 33
 
-SINGLE_TASK_ROWS = 1_000_000
-"""Inputs up to this many rows (counted first) are numbered by one ordered
-window, which sorts them in one task; larger inputs are range-partitioned."""
-
-
 def number_rows(df: DataFrame, order: Sequence[Column], name: str,
-                partitions: int | None = None,
-                single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+                partitions: int | None = None) -> DataFrame:
     """Add ``name`` (bigint): 1..N following ``order`` across all rows.
 
     Rows equal on every ``order`` expression are numbered in an unspecified
@@ -39,9 +32,6 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str,
     """
     spark = df.sparkSession
     shared_dir(spark)
-    if df.limit(single_task_rows + 1).count() <= single_task_rows:
-        numbered = df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-        return numbered.checkpoint(eager=True)
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(partitions, *order)

@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tributary.operators.surrogate import number_rows
-
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                    drop_null_keys: bool = False) -> DataFrame:
@@ -31,38 +29,26 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
               .drop("_rank"))
 
 
-MAX_WINDOW_ROWS = 2_000_000
-"""Inputs up to this many rows (counted first) get validity ranges from a
-window per key; larger ones from a global numbering, so that a key holding
-a large share of the versions is not sorted in one task."""
-
-
 def close_validity(df: DataFrame, keys: Sequence[str], start: str, end: str,
-                   tie_breakers: Sequence[str],
-                   max_window_rows: int = MAX_WINDOW_ROWS) -> DataFrame:
+                   tie_breakers: Sequence[str]) -> DataFrame:
     """Rebuild ``end`` as the day before the next version's start within a key.
 
     Versions are ordered by ``start`` (NULL first) and then ``tie_breakers``
     ascending; the last version of each key gets a NULL end.  NULL keys form
-    one key.  Beyond ``max_window_rows`` rows, all versions are numbered in
-    (key, start, tie-breakers) order with ``number_rows`` (range-partitioned,
-    so a hot key is split over many tasks) and each version's successor is
-    the row numbered one higher when it has the same key: an equi-join.
+    one key.
+
+    The next start is looked up among the distinct start days of a key, which
+    the calendar bounds however many versions the key has.  It ends the last
+    version of a day; the others of that day end the day before it, since the
+    next version starts on the same day.
     """
-    order = [F.col(start).asc_nulls_first(), *[F.col(t).asc_nulls_last() for t in tie_breakers]]
-    if df.limit(max_window_rows + 1).count() <= max_window_rows:
-        w = Window.partitionBy(*keys).orderBy(*order)
-        return df.withColumn(end, F.date_sub(F.lead(F.col(start)).over(w), 1))
-    numbered = number_rows(df, [*[F.col(k).asc_nulls_first() for k in keys], *order], "_n")
-    successor = numbered.select((F.col("_n") - 1).alias("_n"),
-                                *[F.col(k).alias(f"_next_{k}") for k in keys],
-                                F.col(start).alias("_next_start"))
-    same_key = None
-    for k in keys:
-        eq = F.col(k).eqNullSafe(F.col(f"_next_{k}"))
-        same_key = eq if same_key is None else same_key & eq
-    joined = numbered.join(successor, "_n", "left")
+    days = df.select(*keys, start).distinct().withColumn(
+        "_next", F.lead(start).over(Window.partitionBy(*keys).orderBy(F.col(start).asc_nulls_first())))
+    days = days.select(*[F.col(k).alias(f"_{i}") for i, k in enumerate([*keys, start])], "_next")
+    on = [F.col(k).eqNullSafe(F.col(f"_{i}")) for i, k in enumerate([*keys, start])]
+    last = F.row_number().over(Window.partitionBy(*keys, start).orderBy(
+        *[F.col(t).desc_nulls_first() for t in tie_breakers])) == 1
     columns = df.columns if end in df.columns else [*df.columns, end]
-    return joined.select(
-        *[F.when(same_key, F.date_sub("_next_start", 1)).alias(end) if c == end else F.col(c)
-          for c in columns])
+    closed = F.date_sub(F.when(F.col("_last"), F.col("_next")).otherwise(F.col(start)), 1)
+    return df.withColumn("_last", last).join(days, on, "left").select(
+        *[closed.alias(end) if c == end else F.col(c) for c in columns])

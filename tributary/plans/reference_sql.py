@@ -7,6 +7,7 @@ can be checked against it; it is never executed by the jobs themselves.
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 # Jobs other SQL files refer to by name, in dependency order.
@@ -31,11 +32,18 @@ def available() -> list[str]:
 
 
 def reference_sql(name: str) -> str:
-    """Self-contained SQL of ``name``: shared layers inlined as CTEs."""
-    upto = SHARED.index(name) if name in SHARED else len(SHARED)
-    have = set(available())
-    ctes = [f"{layer} AS (\n{sql_text(layer)}\n)" for layer in SHARED[:upto] if layer in have]
+    """SQL of ``name`` with the shared layers that it uses inlined as CTEs.
+
+    Layers without a file are read as tables of their name.
+    """
+    have = set(available()) & set(SHARED)
     body = sql_text(name)
+    used, texts = set(), [body]
+    while texts:
+        found = set(re.findall(r"\w+", texts.pop())) & have - used - {name}
+        used |= found
+        texts += map(sql_text, found)
+    ctes = [f"{layer} AS (\n{sql_text(layer)}\n)" for layer in SHARED if layer in used]
     if not ctes:
         return body
     return "WITH " + ",\n".join(ctes) + f"\nSELECT * FROM (\n{body}\n) AS q"

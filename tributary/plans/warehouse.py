@@ -12,6 +12,7 @@ import time
 import uuid
 from collections.abc import Callable, Mapping
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,25 +62,33 @@ def load_bronze(spark: SparkSession, extracts_dir: str, store: TableStore,
     """Reload the six raw tables from ``<extracts_dir>/<table>.csv``.
 
     Each extract is validated before its table is touched: with more than
-    ``MAX_REJECTED_ROWS`` rejects the table fails and keeps its contents;
-    later tables still load.  Returns (table_name, status, rows_loaded,
-    rows_rejected) and appends the same facts to the load report.
+    ``MAX_REJECTED_ROWS`` rejects, or an extract that cannot be read, the table
+    fails and keeps its contents; later tables still load.  Returns
+    (table_name, status, rows_loaded, rows_rejected) and appends the same
+    facts to the load report, with a row without a table name for the batch.
     """
     run_id = run_id or uuid.uuid4().hex
-    results, report = [], []
+    results, report, began = [], [], time.perf_counter()
     for table in RAW_TABLES:
         start = time.perf_counter()
-        rows = read_extract(spark, f"{extracts_dir.rstrip('/')}/{table}.csv", table)
-        counts = rows.agg(F.count_if("accepted").alias("ok"),
-                          F.count_if(~F.col("accepted")).alias("bad")).first()
-        if counts["bad"] > MAX_REJECTED_ROWS:
-            status, loaded, error = "failed", 0, f"{counts['bad']} rows rejected"
-        else:
-            store.full_refresh(rows.where("accepted").drop("accepted", "reason"), "bronze", table)
-            status, loaded, error = "loaded", counts["ok"], None
-        results.append((table, status, int(loaded), int(counts["bad"])))
+        status, loaded, rejected = "failed", 0, 0
+        try:
+            rows = read_extract(spark, f"{extracts_dir.rstrip('/')}/{table}.csv", table)
+            ok, rejected = rows.agg(F.count_if("accepted"), F.count_if(~F.col("accepted"))).first()
+            if rejected > MAX_REJECTED_ROWS:
+                error = f"{rejected} rows rejected"
+            else:
+                store.full_refresh(rows.where("accepted").drop("accepted", "reason"), "bronze", table)
+                status, loaded, error = "loaded", ok, None
+        except PySparkException as exc:
+            error = str(exc)
+        results.append((table, status, int(loaded), int(rejected)))
         report.append((run_id, "bronze", table, "ok" if status == "loaded" else "failed",
-                       int(loaded), int(counts["bad"]), int(time.perf_counter() - start), error))
+                       int(loaded), int(rejected), int(time.perf_counter() - start), error))
+    failed = [table for table, status, _, _ in results if status == "failed"]
+    report.append((run_id, "bronze", None, "failed" if failed else "ok", sum(r[2] for r in results),
+                   sum(r[3] for r in results), int(time.perf_counter() - began),
+                   ", ".join(failed) or None))
     record_load(store, report)
     schema = "table_name string, status string, rows_loaded bigint, rows_rejected bigint"
     return spark.createDataFrame(results, schema)
@@ -150,7 +159,7 @@ def load_silver(spark: SparkSession, raw: Mapping[str, DataFrame], store: TableS
             written = store.read("silver", name).count()
         except Exception as exc:
             report.append((run_id, "silver", name, "failed", 0, 0,
-                           int(time.perf_counter() - start), str(exc)[:1000]))
+                           int(time.perf_counter() - start), str(exc)))
             record_load(store, report)
             raise
         report.append((run_id, "silver", name, "ok", written, 0,

@@ -2,7 +2,7 @@
 
 Extracts have one header line, fields separated by commas, no quoting (a
 quote is an ordinary character), an empty field for NULL and CRLF or LF line
-ends.  Files are read as text lines and split with column expressions, so a
+ends.  Lines are read whole and split with column expressions, so a
 line with too few or too many fields is rejected instead of being padded or
 cut, and every value is typed by the declared schema (``conform``).
 """
@@ -20,15 +20,16 @@ from tributary.sources.conform import conform
 def read_extract(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Rows of an extract for ``table``: typed columns, ``accepted`` and ``reason``.
 
-    The header line is recognised by its text (the column names joined by
-    commas).  A line whose field count differs from the schema is rejected
+    The first line of each file is its header, whatever it says; fields are
+    bound by their position.  A line whose field count differs from the schema is rejected
     with reason ``field_count``; other rejects come from ``conform``.
     """
     names = [f.name for f in RAW_SCHEMAS[table].fields]
-    header = ",".join(names)
-    lines = spark.read.text(path).select(F.regexp_replace("value", r"\r$", "").alias("line"))
+    # A separator and a quote that no line holds keep every line in one column.
+    whole = spark.read.schema("value string").csv(path, header=True, sep="\x01", quote="", escape="")
+    lines = whole.select(F.regexp_replace("value", r"\r$", "").alias("line"))
     fields = F.split(F.col("line"), ",", -1)
-    as_text = lines.where(F.col("line") != F.lit(header)).select(
+    as_text = lines.select(
         (F.size(fields) != len(names)).alias("_bad_count"),
         *[F.nullif(F.try_element_at(fields, F.lit(i + 1)), F.lit("")).alias(n)
           for i, n in enumerate(names)])

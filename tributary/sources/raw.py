@@ -11,23 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tributary.schemas import EXTRACT_LINE_SCHEMA, RAW_SCHEMAS
 
 
-SPREAD_TABLES = ("crm_sales_details", "sales_extract_lines")
-"""Tables that grow with the business; their scans are spread over the cores."""
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the default parallelism when its scan is narrower.
-
-    A large table stored as a few big row groups scans as a few tasks, leaving
-    most cores idle in the first stage.  Inputs that already scan as many
-    partitions (the normal case for large data) are returned unchanged.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= target:
-        return df.repartition(target)
-    return df
-
-
 def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
@@ -44,8 +27,6 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     elif name == "sales_extract_lines":
         df = df.select(*[df[f.name].cast(f.dataType).alias(f.name)
                          for f in EXTRACT_LINE_SCHEMA.fields])
-    if name in SPREAD_TABLES:
-        df = spread(df)
     return df
 
 

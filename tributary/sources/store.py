@@ -24,7 +24,15 @@ class TableStore:
         self.root = root.rstrip("/")
 
     def path(self, layer: str, table: str) -> str:
-        return f"{self.root}/{layer}/{table}"
+        """Folder of the table: its newest finished version if it was replaced."""
+        version = self._version(layer, table)
+        return f"{self.root}/{layer}/{table}" + (f"@{version}" if version else "")
+
+    def _version(self, layer: str, table: str) -> int:
+        """Number of the newest version whose write was committed, 0 without any."""
+        hadoop = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{layer}/{table}@*/_SUCCESS")
+        found = hadoop.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(hadoop)
+        return max((int(f.getPath().getParent().getName().rsplit("@", 1)[1]) for f in found or []), default=0)
 
     def exists(self, layer: str, table: str) -> bool:
         try:
@@ -33,7 +41,7 @@ class TableStore:
         except AnalysisException:
             return False
 
-    def read(self, layer: str, table: str, schema: T.StructType | None = None) -> DataFrame:
+    def read(self, layer: str, table: str, schema: T.StructType | str | None = None) -> DataFrame:
         """The stored table; an empty frame of ``schema`` when it was never written."""
         if schema is not None and not self.exists(layer, table):
             return self.spark.createDataFrame([], schema)
@@ -41,8 +49,8 @@ class TableStore:
 
     def full_refresh(self, df: DataFrame, layer: str, table: str,
                      partition_by: Sequence[str] = ()) -> None:
-        """Replace the table's contents with ``df``; repeatable."""
-        writer = df.write.mode("overwrite")
+        """Replace the table's contents with ``df``, all partitions included; repeatable."""
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(layer, table))
@@ -88,5 +96,13 @@ class TableStore:
 
     def replace_from_self(self, df: DataFrame, layer: str, table: str,
                           partition_by: Sequence[str] = ()) -> None:
-        """Overwrite a table with rows derived from its own contents."""
-        self.full_refresh(df.checkpoint(eager=True), layer, table, partition_by)
+        """Replace a table with rows derived from its own contents.
+
+        The new contents go to a new version folder, which readers use once its
+        write is committed; a stop before that leaves the old contents in
+        place.  Old versions are kept.
+        """
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{self.root}/{layer}/{table}@{self._version(layer, table) + 1}")

@@ -34,11 +34,10 @@ KEYS = ["extract_file", "line_no"]
 def _new_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """Rows of ``batch`` whose key is not stored yet, one per key.
 
-    Only stored keys of the batch's own files are compared; a micro-batch
-    covers a bounded number of landing files, so their names are broadcast.
+    Only stored keys of the batch's own files are compared.
     """
     files = batch.select("extract_file").distinct()
-    stored_keys = stored.select(*KEYS).join(F.broadcast(files), "extract_file", "left_semi")
+    stored_keys = stored.select(*KEYS).join(files, "extract_file", "left_semi")
     return batch.dropDuplicates(KEYS).join(stored_keys, KEYS, "left_anti")
 
 

@@ -5,9 +5,9 @@ A line counts toward its order month only if it arrives no later than
 ``late_lines``.  The stream aggregates counted lines per (arrival day, order
 month) with a watermark on the arrival time, so the state of an arrival day
 is dropped once the stream has moved past it and never grows with history.
-Each micro-batch writes the updated partial rows tagged with its batch id;
-the monthly result is the sum of the latest version of every partial, which
-makes replayed batches harmless.
+Each micro-batch writes the updated partial rows to a partition of its own, which
+a replay of the batch overwrites; the monthly result is the sum of the latest
+version of every partial.
 """
 
 from __future__ import annotations
@@ -61,7 +61,7 @@ def run_monthly_revenue(spark: SparkSession, accepted_dir: str, store: TableStor
                   F.sum("sls_sales").cast(SUM_WHOLE).alias("revenue")))
 
     def write_parts(batch: DataFrame, batch_id: int) -> None:
-        store.append(batch.withColumn("batch_id", F.lit(batch_id)), "gold", table)
+        store.overwrite_partitions(batch.withColumn("batch_id", F.lit(batch_id)), "gold", table, ["batch_id"])
 
     query = (parts.writeStream.outputMode("update")
              .foreachBatch(write_parts)
