@@ -35,7 +35,7 @@ BYTE = 0x10FF00
 UNIT = re.compile(f"{chr(BYTE + 10)}| {{0,100}}[^ {chr(BYTE + 10)}]{{1,100}}| {{1,100}}")
 """A line end, or a word with the spaces before it; runs of over 100 characters are cut."""
 
-UNITS_AT_ONCE = 400_000
+UNITS_AT_ONCE = 80_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _SIEVE_BITS = np.uint64(64 - 20)
 
