@@ -95,10 +95,13 @@ def train(samples: DataFrame) -> RandomnessModel:
     pairs = samples.where("length(token) > 1").select("is_random", F.explode(F.transform(
         F.sequence(F.lit(1), F.length("token") - 1),
         lambda i: F.substring(F.col("token"), i, F.lit(2)))).alias("pair"))
-    counts = np.full((2, len(ALPHABET), len(ALPHABET)), 0.5)
+    counts = np.zeros((2, len(ALPHABET), len(ALPHABET)))
     inside = pairs.where(F.col("pair").rlike(r"^[A-Za-z0-9+/_=-]{2}$"))
     for row in inside.groupBy("is_random", "pair").count().collect():
         counts[int(row["is_random"]), ALPHABET.index(row["pair"][0]), ALPHABET.index(row["pair"][1])] += row["count"]
+    # Pairs never seen are as likely as their second character is anywhere.
+    single = counts.sum(axis=1, keepdims=True) + 0.5
+    counts += 5 * single / single.sum(axis=2, keepdims=True)
     chance = np.log(counts / counts.sum(axis=2, keepdims=True))
     return RandomnessModel(chance[1] - chance[0])
 
