@@ -37,7 +37,7 @@ UNIT = re.compile(f"{chr(BYTE + 10)}| {{0,100}}[^ {chr(BYTE + 10)}]{{1,100}}| {{
 
 UNITS_AT_ONCE = 80_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_SIEVE_BITS = np.uint64(64 - 20)
+_SLOT_BITS = np.uint64(64 - 20)
 
 
 def model_path() -> str:
@@ -77,8 +77,24 @@ class PieceModel:
         self.hashes = hashes[order]
         self.ids = np.array([i for _, i, _ in found], np.int32)[order]
         self.weights = np.array([w for _, _, w in found])[order]
-        self.sieve = np.zeros(1 << 20, bool)
-        self.sieve[self.hashes * _BASE >> _SIEVE_BITS] = True
+        self.slots = np.full(1 << 20, -1, np.int32)
+        self.slots[self.hashes * _BASE >> _SLOT_BITS] = np.arange(len(order))
+        self.crowded_out = np.flatnonzero(self.slots[self.hashes * _BASE >> _SLOT_BITS] != np.arange(len(order)))
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the hashes belong to pieces, and to which."""
+        slot = self.slots[hashes * _BASE >> _SLOT_BITS]
+        at = np.flatnonzero(slot >= 0)
+        slot, hashes = slot[at], hashes[at]
+        known = self.hashes[slot] == hashes
+        # A few pieces share their slot with a later one and are searched for.
+        others = np.flatnonzero(~known)
+        rest = self.hashes[self.crowded_out]
+        place = np.minimum(np.searchsorted(rest, hashes[others]), len(rest) - 1)
+        found = rest[place] == hashes[others]
+        slot[others[found]] = self.crowded_out[place[found]]
+        known[others[found]] = True
+        return at[known], slot[known]
 
     def units(self, text: str) -> list[str]:
         """The text, a space put before it, as units; characters without a piece as bytes."""
@@ -87,7 +103,7 @@ class PieceModel:
 
     def decode(self, ids: np.ndarray | None) -> bytes | None:
         """The text of a segmentation, without the space put before it."""
-        return None if ids is None else b"".join(map(self.bytes_of.__getitem__, ids))[1:]
+        return None if ids is None else b"".join(map(self.bytes_of.__getitem__, ids.tolist()))[1:]
 
 
 class Lattices:
@@ -100,20 +116,18 @@ class Lattices:
     """
 
     def __init__(self, model: PieceModel, units: list[str]):
-        lengths = np.fromiter(map(len, units), np.int64, len(units))
+        lengths = np.fromiter(map(len, units), np.int32, len(units))
         codes = np.frombuffer("".join(units).encode("utf-32-le"), np.uint32).astype(np.uint64) + np.uint64(1)
-        self.last = np.cumsum(lengths) - 1
+        self.last = np.cumsum(lengths, dtype=np.int32) - 1
         first = np.repeat(self.last - lengths + 1, lengths)
-        last = np.repeat(self.last, lengths)
-        start, hashed, edges = np.arange(len(codes)), np.zeros(len(codes), np.uint64), []
-        for more in range(model.longest):
-            inside = start + more <= last[start]
-            start = start[inside]
+        start, hashed, edges = np.arange(len(codes), dtype=np.int32), np.zeros(len(codes), np.uint64), []
+        room = np.repeat(self.last, lengths) - start
+        for more in range(min(model.longest, int(lengths.max()))):
+            inside = np.flatnonzero(room >= more)
+            start, room = start[inside], room[inside]
             hashed = hashed[inside] * _BASE + codes[start + more]
-            maybe = np.flatnonzero(model.sieve[hashed * _BASE >> _SIEVE_BITS])
-            known = np.minimum(np.searchsorted(model.hashes, hashed[maybe]), len(model.hashes) - 1)
-            match = model.hashes[known] == hashed[maybe]
-            edges.append((start[maybe][match], start[maybe][match] + more, known[match]))
+            at, known = model.find(hashed)
+            edges.append((start[at], start[at] + np.int32(more), known))
         start, end, known = (np.concatenate(x) for x in zip(*edges))
         order = np.argsort(end, kind="stable")
         start, end, known = start[order], end[order], known[order]
@@ -154,10 +168,18 @@ class Lattices:
         return out, counts
 
 
+class _Numbers(dict):
+    """Numbers the distinct units in the order they are first asked for."""
+
+    def __missing__(self, unit: str) -> int:
+        self[unit] = number = len(self)
+        return number
+
+
 def segment(texts: list[str | None], keys: np.ndarray, model: PieceModel) -> list[np.ndarray | None]:
     """One sampled segmentation per text; None for None."""
     found: list[list[np.ndarray]] = [[] for _ in texts]
-    index: dict[str, int] = {}
+    index = _Numbers()
     units: list[int] = []
     parts: list[tuple[int, int, int]] = []
 
@@ -178,7 +200,7 @@ def segment(texts: list[str | None], keys: np.ndarray, model: PieceModel) -> lis
         all_units = model.units(text) if text is not None else []
         for at in range(0, len(all_units), UNITS_AT_ONCE):
             some = all_units[at:at + UNITS_AT_ONCE]
-            units.extend([index.setdefault(u, len(index)) for u in some])
+            units.extend(map(index.__getitem__, some))
             parts.append((row, at, len(some)))
             if len(units) >= UNITS_AT_ONCE:
                 flush()
@@ -187,19 +209,28 @@ def segment(texts: list[str | None], keys: np.ndarray, model: PieceModel) -> lis
 
 
 def encode(docs: DataFrame, model: PieceModel, key: str = "doc_id", text: str = "text",
-           name: str = "pieces") -> DataFrame:
+           name: str = "pieces", lossless: str | None = None) -> DataFrame:
     """Add ``name``: the piece ids of a sampled segmentation of each row's text.
 
+    With a name for ``lossless``, each segmentation is decoded again, and that
+    column says whether the result is the text.
+
     Rows with equal keys and texts get equal segmentations.  An empty text is
     the piece of the space put before it; a NULL text gives NULL.
     """
 
-    @F.pandas_udf("array<int>")
-    def sampled(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    @F.pandas_udf("ids array<int>, same boolean")
+    def sampled(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for texts, keys in batches:
-            yield pd.Series(segment(texts.tolist(), keys.to_numpy(np.int64), model))
-
-    return docs.withColumn(name, sampled(F.col(text), F.xxhash64(key)))
+            ids = segment(texts.tolist(), keys.to_numpy(np.int64), model)
+            same = [lossless and (i is None or model.decode(i) == t.encode()) for i, t in zip(ids, texts)]
+            yield pd.DataFrame({"ids": ids, "same": pd.Series(same, dtype=object)})
+
+    found = docs.withColumn("_sampled", sampled(F.col(text), F.xxhash64(key)))
+    found = found.withColumn(name, F.col("_sampled.ids"))
+    if lossless:
+        found = found.withColumn(lossless, F.col("_sampled.same"))
+    return found.drop("_sampled")
 
 
 def decode(pieces: Column, model: PieceModel) -> Column:

@@ -64,9 +64,8 @@ def sampled_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
     """A sampled segmentation of every document, and whether it decodes to the same text."""
     docs = read(spark, source_dir, "documents").select("doc_id", "text")
     model = pieces.PieceModel(pieces.model_path())
-    encoded = pieces.encode(docs, model)
-    return encoded.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"),
-                          pieces.decode(F.col("pieces"), model).eqNullSafe(F.col("text")).alias("lossless"))
+    encoded = pieces.encode(docs, model, lossless="lossless")
+    return encoded.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), "lossless")
 
 
 def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
