@@ -39,8 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFr
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Turn every text into the ids of a sampled segmentation."""
-    encoded = pieces.encode(docs, pieces.PieceModel(pieces.model_path()))
-    return encoded.select("doc_id", "source", "pieces")
+    return pieces.encode(docs, pieces.PieceModel(pieces.model_path()), ["doc_id", "source"])
 
 
 STAGES = [

@@ -108,7 +108,7 @@ def test_targets_stop_at_three_times_the_source(spark):
 def test_sampled_pieces_decode_to_the_text_and_repeat(spark, docs):
     model = pieces.PieceModel(pieces.model_path())
     made = docs(ODD)
-    encoded = pieces.encode(made, model, lossless="same")
+    encoded = pieces.encode(made, model, ["doc_id", "text"], lossless="same")
     rows = encoded.withColumn("back", pieces.decode(encoded["pieces"], model)).collect()
     assert all(r.back == r.text and r.same for r in rows)
     assert sorted(map(str, rows)) == sorted(map(str, encoded.withColumn("back", encoded["text"]).collect()))

@@ -16,13 +16,15 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tributary.llm.words import mix
 
@@ -36,6 +38,7 @@ UNIT = re.compile(f"{chr(BYTE + 10)}| {{0,100}}[^ {chr(BYTE + 10)}]{{1,100}}| {{
 """A line end, or a word with the spaces before it; runs of over 100 characters are cut."""
 
 UNITS_AT_ONCE = 80_000
+ROWS_AT_ONCE = 500
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _SLOT_BITS = np.uint64(64 - 20)
 
@@ -187,7 +190,7 @@ def segment(texts: list[str | None], keys: np.ndarray, model: PieceModel) -> lis
         if parts:
             rows, places, sizes = (np.array(x) for x in zip(*parts))
             place = np.arange(len(units)) - np.repeat(np.cumsum(sizes) - sizes - places, sizes)
-            seeds = mix(keys.view(np.uint64)[rows]).repeat(sizes) + place.astype(np.uint64)
+            seeds = mix(keys.astype(np.int64).view(np.uint64)[rows]).repeat(sizes) + place.astype(np.uint64)
             ids, counts = Lattices(model, list(index)).sample(np.array(units), mix(seeds))
             ends = np.cumsum(counts)[np.cumsum(sizes) - 1]
             for row, ids_of_row in zip(rows, np.split(ids, ends[:-1])):
@@ -208,29 +211,33 @@ def segment(texts: list[str | None], keys: np.ndarray, model: PieceModel) -> lis
     return [None if t is None else np.concatenate(f) for t, f in zip(texts, found)]
 
 
-def encode(docs: DataFrame, model: PieceModel, key: str = "doc_id", text: str = "text",
-           name: str = "pieces", lossless: str | None = None) -> DataFrame:
-    """Add ``name``: the piece ids of a sampled segmentation of each row's text.
-
-    With a name for ``lossless``, each segmentation is decoded again, and that
-    column says whether the result is the text.
+def encode(docs: DataFrame, model: PieceModel, keep: Sequence[str] = ("doc_id",), key: str = "doc_id",
+           text: str = "text", lossless: str | None = None) -> DataFrame:
+    """The columns ``keep`` and ``pieces``, the ids of a sampled segmentation of each text.
 
     Rows with equal keys and texts get equal segmentations.  An empty text is
-    the piece of the space put before it; a NULL text gives NULL.
+    the piece of the space put before it; a NULL text gives NULL.  With a name
+    for ``lossless``, each segmentation is decoded again, and that column says
+    whether the result is the text.
     """
-
-    @F.pandas_udf("ids array<int>, same boolean")
-    def sampled(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        for texts, keys in batches:
-            ids = segment(texts.tolist(), keys.to_numpy(np.int64), model)
-            same = [lossless and (i is None or model.decode(i) == t.encode()) for i, t in zip(ids, texts)]
-            yield pd.DataFrame({"ids": ids, "same": pd.Series(same, dtype=object)})
-
-    found = docs.withColumn("_sampled", sampled(F.col(text), F.xxhash64(key)))
-    found = found.withColumn(name, F.col("_sampled.ids"))
+    fields = [*[docs.schema[c] for c in keep], T.StructField("pieces", T.ArrayType(T.IntegerType()))]
     if lossless:
-        found = found.withColumn(lossless, F.col("_sampled.same"))
-    return found.drop("_sampled")
+        fields.append(T.StructField(lossless, T.BooleanType()))
+
+    def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(at, ROWS_AT_ONCE)
+                *kept, texts, keys = part.columns
+                ids = segment(texts.to_pylist(), keys.to_numpy(), model)
+                out = [*kept, pa.array(ids, pa.list_(pa.int32()))]
+                if lossless:
+                    out.append(pa.array([i is None or model.decode(i) == t.encode()
+                                         for i, t in zip(ids, texts.to_pylist())], pa.bool_()))
+                yield pa.RecordBatch.from_arrays(out, [f.name for f in fields])
+
+    return docs.select(*keep, F.col(text).alias("_text"), F.xxhash64(key).alias("_key")).mapInArrow(
+        sampled, T.StructType(fields))
 
 
 def decode(pieces: Column, model: PieceModel) -> Column:
