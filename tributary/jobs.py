@@ -259,16 +259,6 @@ def check_fact_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.check_fact_integrity(Warehouse(spark, source_dir).fact_sales)
 
 
-def _keyed_clean_tables(w: Warehouse) -> dict:
-    return {
-        "crm_cust_info": (w.customers, "cst_id"),
-        "crm_prd_info": (w.products, "prd_id"),
-        "erp_cust_az12": (w.demographics, "CID"),
-        "erp_loc_a101": (w.locations, "CID"),
-        "erp_px_g1v2": (w.categories, "ID"),
-    }
-
-
 def _clean_tables(w: Warehouse) -> dict:
     return {
         "silver_customers": w.customers, "silver_products": w.products,
@@ -283,7 +273,10 @@ def _raw_tables(w: Warehouse) -> dict:
 
 def check_primary_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """NULL or repeated natural keys of the clean tables."""
-    return quality.check_primary_key(_keyed_clean_tables(Warehouse(spark, source_dir)))
+    clean = _clean_tables(Warehouse(spark, source_dir))
+    return quality.check_primary_key(
+        {raw: (clean[table], quality.NATURAL_KEYS[table])
+         for raw, table in SILVER_TABLES.items() if table in quality.NATURAL_KEYS})
 
 
 def check_whitespace(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -318,15 +311,7 @@ def orphan_sales_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
 def silver_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Failures per clean-layer check: keys, spaces, domains, dates, measures."""
     w = Warehouse(spark, source_dir)
-    return quality.union_all([
-        quality.summary_row("primary_key",
-                            quality.check_primary_key(_keyed_clean_tables(w)), "occurrences"),
-        quality.summary_row("whitespace", quality.check_whitespace(_raw_tables(w)), "violations"),
-        quality.summary_row("domain", quality.check_domain(_clean_tables(w)), "rows"),
-        quality.summary_row("date_order", quality.check_date_order(w.products, w.sales),
-                            "violations"),
-        quality.summary_row("measures", quality.check_measures(w.sales), None),
-    ])
+    return warehouse.silver_quality_report(_clean_tables(w), _raw_tables(w))
 
 
 def gold_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:

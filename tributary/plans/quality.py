@@ -122,22 +122,28 @@ def check_domain(tables: Mapping[str, DataFrame],
     return union_all(parts)
 
 
+NATURAL_KEYS = {"silver_customers": "cst_id", "silver_products": "prd_id", "silver_demographics": "CID",
+                "silver_locations": "CID", "silver_categories": "ID"}
+"""Key column of each clean table that has one."""
+
+DATE_ORDER = {
+    "silver_products": {"product_end_before_start": ("prd_end_dt", "prd_start_dt")},
+    "silver_sales": {"ship_before_order": ("sls_ship_dt", "sls_order_dt"),
+                     "due_before_order": ("sls_due_dt", "sls_order_dt"),
+                     "due_before_ship": ("sls_due_dt", "sls_ship_dt")},
+}
+"""Per clean table and check: a date, and the one it must not lie before."""
+
+
 def check_date_order(products: DataFrame, sales: DataFrame) -> DataFrame:
     """Always four rows: counts of rows whose dates are out of order."""
-    p = products.agg(F.count_if(F.col("prd_end_dt") < F.col("prd_start_dt")).alias("n")).select(
-        F.lit("silver_products").alias("table_name"),
-        F.lit("product_end_before_start").alias("check_name"), F.col("n").alias("violations"))
-    s = sales.agg(
-        F.count_if(F.col("sls_ship_dt") < F.col("sls_order_dt")).alias("a"),
-        F.count_if(F.col("sls_due_dt") < F.col("sls_order_dt")).alias("b"),
-        F.count_if(F.col("sls_due_dt") < F.col("sls_ship_dt")).alias("c"),
-    ).select(F.explode(F.array(
-        F.struct(F.lit("ship_before_order").alias("check_name"), F.col("a").alias("violations")),
-        F.struct(F.lit("due_before_order").alias("check_name"), F.col("b").alias("violations")),
-        F.struct(F.lit("due_before_ship").alias("check_name"), F.col("c").alias("violations")),
-    )).alias("r")).select(F.lit("silver_sales").alias("table_name"), "r.check_name",
-                          "r.violations")
-    return p.unionByName(s)
+    parts = []
+    for name, df in (("silver_products", products), ("silver_sales", sales)):
+        counts = df.agg(*[F.count_if(F.col(later) < F.col(earlier)).alias(check)
+                          for check, (later, earlier) in DATE_ORDER[name].items()])
+        parts.append(counts.unpivot([], list(DATE_ORDER[name]), "check_name", "violations")
+                           .select(F.lit(name).alias("table_name"), "check_name", "violations"))
+    return union_all(parts)
 
 
 def check_measures(sales: DataFrame) -> DataFrame:
@@ -145,6 +151,41 @@ def check_measures(sales: DataFrame) -> DataFrame:
     return sales.where(measures_inconsistent("sls_sales", "sls_quantity", "sls_price"))
 
 
+def clean_table_failures(name: str, df: DataFrame) -> DataFrame:
+    """Failures of one clean table per check, all counted in one pass over it.
+
+    A table with a natural key is grouped by it first, so that NULL and
+    repeated keys are counted along with the other checks.
+    """
+    key = NATURAL_KEYS.get(name)
+    conditions = {
+        "domain": [~F.coalesce(F.col(column).isin(*allowed), F.lit(False))
+                   for (table, column), allowed in DOMAINS.items() if table == name],
+        "date_order": [F.col(later) < F.col(earlier)
+                       for later, earlier in DATE_ORDER.get(name, {}).values()],
+        "measures": [measures_inconsistent("sls_sales", "sls_quantity", "sls_price")]
+                    if name == "silver_sales" else [],
+    }
+    counts = [sum((F.count_if(c) for c in found), F.lit(0).cast("bigint")).alias(check)
+              for check, found in conditions.items()]
+    if key is None:
+        totals = df.agg(F.lit(0).cast("bigint").alias("primary_key"), *counts)
+    else:
+        by_key = df.groupBy(F.col(key).cast("string").alias("_key")).agg(
+            F.count(F.lit(1)).alias("_rows"), *counts)
+        failing = F.when(F.col("_key").isNull() | (F.col("_rows") > 1), F.col("_rows"))
+        totals = by_key.agg(F.sum(failing).alias("primary_key"), *[F.sum(c).alias(c) for c in conditions])
+    return totals.unpivot([], ["primary_key", *conditions], "check_name", "failures")
+
+
+def clean_layer_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One (check_name, failures, passed) row per check over all clean tables."""
+    failures = union_all([clean_table_failures(name, df) for name, df in tables.items()])
+    return failures.groupBy("check_name").agg(
+        F.coalesce(F.sum("failures"), F.lit(0)).cast("bigint").alias("failures")).select(
+        "check_name", "failures", (F.col("failures") == 0).alias("passed"))
+
+
 def summary_row(check_name: str, failures: DataFrame, column: str | None) -> DataFrame:
     """One (check_name, failures, passed) row from a check's output."""
     total = F.count(F.lit(1)) if column is None else F.sum(column)

@@ -203,21 +203,13 @@ def publish_gold(spark: SparkSession, store: TableStore, database: str = "gold")
 
 
 def silver_quality_report(clean: Mapping[str, DataFrame], raw: Mapping[str, DataFrame]) -> DataFrame:
-    """Failures of the five clean-layer checks, one row per check."""
-    keyed = {
-        "crm_cust_info": (clean["silver_customers"], "cst_id"),
-        "crm_prd_info": (clean["silver_products"], "prd_id"),
-        "erp_cust_az12": (clean["silver_demographics"], "CID"),
-        "erp_loc_a101": (clean["silver_locations"], "CID"),
-        "erp_px_g1v2": (clean["silver_categories"], "ID"),
-    }
+    """Failures of the five clean-layer checks, one row per check.
+
+    Every clean table is read once; spaces are looked for in the raw tables.
+    """
     return quality.union_all([
-        quality.summary_row("primary_key", quality.check_primary_key(keyed), "occurrences"),
+        quality.clean_layer_summary(clean),
         quality.summary_row("whitespace", quality.check_whitespace(raw), "violations"),
-        quality.summary_row("domain", quality.check_domain(clean), "rows"),
-        quality.summary_row("date_order", quality.check_date_order(
-            clean["silver_products"], clean["silver_sales"]), "violations"),
-        quality.summary_row("measures", quality.check_measures(clean["silver_sales"]), None),
     ])
 
 
