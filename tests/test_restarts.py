@@ -97,7 +97,7 @@ def test_raw_load_reports_every_table_and_the_batch(spark, root, rejects, status
     # The other extracts are missing: each is reported, and none stops the rest.
     assert sum(r.status == "failed" for r in results.values()) == 5 + (status == "failed")
     report = {r.table_name: r for r in warehouse.load_report(store, "run").collect()}
-    assert len(report) == 7 and report[None].status == "failed" and report["crm_cust_info"].error
+    assert len(report) == 7 and report["batch"].status == "failed" and report["crm_cust_info"].error
 
 
 def test_fact_keys_lead_to_the_right_dimension_rows(spark, sf0001):

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tributary.functions.cleansing import month_start
 from tributary.operators import profile
-from tributary.plans import audits, gold, increments, quality, reports, silver, warehouse
+from tributary.plans import audits, forecast, gold, increments, quality, reports, silver, warehouse
 from tributary.schemas import RAW_TABLES, SILVER_TABLES, SUM_WHOLE
 from tributary.session import new_run_dir
 from tributary.sources import extract_lines
@@ -242,6 +242,36 @@ def order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.order_value_quantiles(Warehouse(spark, source_dir).sales_attributes)
 
 
+def revenue_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per order year: why reported revenue differs from the raw sales total."""
+    w = Warehouse(spark, source_dir)
+    return reports.revenue_bridge(w.raw.sales, w.sales_attributes)
+
+
+def _costed_sales(w: Warehouse) -> DataFrame:
+    return gold.sales_with_valid_version(w.sales, w.products, ["sls_quantity", "prd_cost"])
+
+
+def gross_margin_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly margin per category at the product cost valid on the order date."""
+    return reports.gross_margin_by_month(_costed_sales(Warehouse(spark, source_dir)))
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products that share orders, and how much more often than chance."""
+    return reports.products_bought_together(Warehouse(spark, source_dir).sales)
+
+
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers scored by recency, frequency and value of their purchases."""
+    return reports.customer_segments(customer_behavior(spark, source_dir))
+
+
+def monthly_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unit demand per category in the last three months, forecast from earlier ones."""
+    return forecast.forecast_demand(forecast.monthly_demand(_costed_sales(Warehouse(spark, source_dir))))
+
+
 # Quality checks --------------------------------------------------------------
 
 def check_customer_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -376,6 +406,11 @@ def load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
         _raw_tables(w), {raw: clean[SILVER_TABLES[raw]] for raw in RAW_TABLES})
 
 
+def unmapped_source_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Source codes and spellings that no code map knows."""
+    return audits.unmapped_source_values(_raw_tables(Warehouse(spark, source_dir)))
+
+
 # Extract files ---------------------------------------------------------------
 
 def sales_extract_parse(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -464,6 +499,12 @@ def sales_upsert(spark: SparkSession, source_dir: str, store_dir: str | None = N
     return merged.select(*extract_lines.SALES_FIELDS, "arrived_at")
 
 
+def scheduled_sales_merge(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Merge extract lines month after month into one table; what each run changed."""
+    parsed = extract_lines.parse_extract_lines(Warehouse(spark, source_dir).raw.extract_lines)
+    return increments.merge_sales_by_month(parsed, _run_store(spark, "scheduled_merge", store_dir))
+
+
 def silver_sales_partition_refresh(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store clean sales by order year, then add newly arrived extract lines,
     rewriting only the years they touch."""

@@ -37,6 +37,26 @@ def dense_rank_within(df: DataFrame, groups: Sequence[str], value: str, name: st
     return df.join(ranked, on, "left").select(*[df[c] for c in df.columns], ranked[name])
 
 
+def rows_below(df: DataFrame, value: str, name: str = "below") -> DataFrame:
+    """Every distinct ``value`` with the number of rows whose value is lower.
+
+    NULL is lower than anything.  Equal values are counted before they are
+    ordered, so a value that many rows share is one row here; the running
+    count is taken within range partitions and shifted by what lies before them.
+    """
+    lowest_first = F.col(value).asc_nulls_first()
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counted = (df.groupBy(value).agg(F.count(F.lit(1)).alias("_rows"))
+                 .repartitionByRange(partitions, lowest_first)
+                 .withColumn("_part", F.spark_partition_id()).checkpoint(eager=True))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counted.groupBy("_part").agg(F.sum("_rows").alias("_size")).select(
+        "_part", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
+    inside = Window.partitionBy("_part").orderBy(lowest_first).rowsBetween(Window.unboundedPreceding, -1)
+    return counted.join(F.broadcast(offsets), "_part").select(
+        value, (F.col("_offset") + F.coalesce(F.sum("_rows").over(inside), F.lit(0))).alias(name))
+
+
 def _null_safe_on(left: Sequence[Column], right: Sequence[Column]) -> Column:
     cond = None
     for a, b in zip(left, right):

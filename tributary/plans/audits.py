@@ -9,14 +9,25 @@ from pyspark.sql import functions as F
 
 from tributary.functions.cleansing import (
     amount_needs_repair,
+    code,
+    decode_codes,
     match_key,
     measures_inconsistent,
+    normalize_synonyms,
     price_needs_repair,
 )
 from tributary.plans.gold import current_products
 from tributary.plans.quality import union_all
 from tributary.plans.silver import kept_order_lines, repaired_measures
-from tributary.schemas import SUM_WHOLE
+from tributary.schemas import (
+    COUNTRY_SPELLINGS,
+    CRM_GENDER_CODES,
+    ERP_GENDER_SPELLINGS,
+    MARITAL_STATUS_CODES,
+    PRODUCT_LINE_CODES,
+    SUM_WHOLE,
+    UNKNOWN,
+)
 from tributary.sources.conform import conform
 
 
@@ -112,3 +123,25 @@ def load_reconciliation(raw: Mapping[str, DataFrame], clean: Mapping[str, DataFr
     return b.join(s, "table_name").select(
         "table_name", "bronze_rows", "silver_rows",
         (F.col("bronze_rows") - F.col("silver_rows")).alias("dropped_rows"))
+
+
+STANDARDIZED = (
+    ("crm_cust_info", "cst_marital_status", decode_codes, MARITAL_STATUS_CODES),
+    ("crm_cust_info", "cst_gndr", decode_codes, CRM_GENDER_CODES),
+    ("crm_prd_info", "prd_line", decode_codes, PRODUCT_LINE_CODES),
+    ("erp_cust_az12", "GEN", normalize_synonyms, ERP_GENDER_SPELLINGS),
+    ("erp_loc_a101", "CNTRY", normalize_synonyms, COUNTRY_SPELLINGS),
+)
+"""Raw columns that cleaning maps to fixed labels: table, column, rule and its map."""
+
+
+def unmapped_source_values(raw: Mapping[str, DataFrame]) -> DataFrame:
+    """Raw values, blanks excepted, that cleaning turns into ``N/A``, with their rows.
+
+    Values are shown as the rules compare them: upper case, no outer spaces.
+    """
+    return union_all([
+        raw[table].where((code(column) != "") & (rule(column, labels) == UNKNOWN))
+                  .groupBy(code(column).alias("source_value")).agg(F.count(F.lit(1)).alias("rows"))
+                  .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "source_value", "rows")
+        for table, column, rule, labels in STANDARDIZED])

@@ -181,23 +181,26 @@ def product_version_history(products: DataFrame, categories: DataFrame) -> DataF
     )
 
 
-def sales_with_valid_version(sales: DataFrame, products: DataFrame) -> DataFrame:
+def sales_with_valid_version(sales: DataFrame, products: DataFrame,
+                             carry: Sequence[str] = ()) -> DataFrame:
     """Each order line with the product version valid on its order date.
 
     A version matches when its key equals the line's product key (case and
     trailing spaces ignored) and start <= order date <= end (open end allowed);
     NULL starts never match.  Unmatched lines keep NULL version columns.
+    ``carry`` names further line or version columns to keep.
     """
     lines = sales.withColumn("_pk", match_key("sls_prd_key"))
     versions = products.select(
         match_key("product_key").alias("_ver_pk"),
         F.col("prd_id").alias("product_id"), "category_id",
         F.col("prd_start_dt").alias("version_start"),
-        F.col("prd_end_dt").alias("version_end"))
+        F.col("prd_end_dt").alias("version_end"),
+        *[c for c in carry if c in products.columns])
     in_range = (F.col("version_start") <= F.col("sls_order_dt")) & (
         F.col("version_end").isNull() | (F.col("version_end") >= F.col("sls_order_dt")))
     joined = left_join_skew_safe(lines, versions, "_pk", "_ver_pk", condition=in_range)
     return joined.select(
         F.col("sls_ord_num").alias("order_number"), "sls_prd_key", "sls_cust_id",
         F.col("sls_order_dt").alias("order_date"), F.col("sls_sales").alias("sales"),
-        "product_id", "category_id", "version_start", "version_end")
+        "product_id", "category_id", "version_start", "version_end", *carry)

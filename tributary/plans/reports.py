@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tributary.functions.cleansing import month_start, whole_years_between
-from tributary.operators.ranking import dense_rank_within, rank_at_most
+from tributary.functions.cleansing import match_key, month_start, whole_years_between
+from tributary.operators.ranking import dense_rank_within, rank_at_most, rows_below
+from tributary.plans.silver import kept_order_lines, repaired_measures
 from tributary.schemas import SUM_WHOLE
 
 
@@ -191,3 +192,90 @@ def order_value_quantiles(flat: DataFrame, accuracy: int = 10_000) -> DataFrame:
         "category", "lines",
         F.col("_q")[0].cast("decimal(18,0)").alias("p50"),
         F.col("_q")[1].cast("decimal(18,0)").alias("p90"))
+
+
+def revenue_bridge(raw_sales: DataFrame, flat: DataFrame) -> DataFrame:
+    """Per order year: the steps from the raw sales total to that of the fact.
+
+    The raw total plus ``dropped`` (lines the clean layer leaves out),
+    ``repaired`` (amounts it rebuilds) and ``fan_out`` (lines that match
+    several dimension rows) is the fact total.  Undated lines are the NULL year.
+    """
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast(SUM_WHOLE)
+    year = F.year("sls_order_dt").alias("order_year")
+    raw = raw_sales.groupBy(year).agg(total("sls_sales").alias("raw_sales"))
+    clean = kept_order_lines(raw_sales).select(
+        year, F.col("sls_sales").alias("_raw"), repaired_measures()[0].alias("_clean"))
+    clean = clean.groupBy(F.col("order_year").alias("_clean_year")).agg(
+        total("_raw").alias("_kept"), total("_clean").alias("_clean"))
+    fact = flat.groupBy(F.year("order_date").alias("_fact_year")).agg(total("sales").alias("_fact"))
+    # Lines the clean layer keeps are dated, so the NULL year has no partner.
+    joined = (raw.join(clean, F.col("order_year") == F.col("_clean_year"), "left")
+                 .join(fact, F.col("order_year") == F.col("_fact_year"), "left")
+                 .fillna(0, ["_kept", "_clean", "_fact"]))
+    steps = {"dropped": F.col("_kept") - F.col("raw_sales"), "repaired": F.col("_clean") - F.col("_kept"),
+             "fan_out": F.col("_fact") - F.col("_clean"), "fact_total": F.col("_fact")}
+    return joined.select("order_year", "raw_sales", *[c.cast(SUM_WHOLE).alias(n) for n, c in steps.items()])
+
+
+def gross_margin_by_month(versioned: DataFrame) -> DataFrame:
+    """Monthly revenue, cost and margin per category at the cost valid on the order date.
+
+    ``versioned`` holds order lines with the product version of their day,
+    ``sls_quantity`` and ``prd_cost``.  Lines without a version, amount or
+    quantity are counted as ``uncosted`` and enter no sum.
+    """
+    costed = F.col("product_id").isNotNull() & F.col("sales").isNotNull() & F.col("sls_quantity").isNotNull()
+    total = lambda c: F.coalesce(F.sum(F.when(costed, c)), F.lit(0)).cast(SUM_WHOLE)
+    sums = versioned.groupBy(month_start("order_date").alias("order_month"), "category_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(~costed).alias("uncosted"),
+        total(F.col("sales")).alias("revenue"),
+        total(F.col("sls_quantity") * F.col("prd_cost")).alias("cost_of_sales"))
+    return sums.withColumn("margin", (F.col("revenue") - F.col("cost_of_sales")).cast(SUM_WHOLE))
+
+
+def products_bought_together(sales: DataFrame) -> DataFrame:
+    """Every pair of products that share an order, with its lift over chance.
+
+    Orders are shuffled once, by order number; the pairs of an order, which
+    holds a few products, are built and counted where the order lies.
+    """
+    baskets = (sales.where(F.col("sls_prd_key").isNotNull())
+                    .select(F.col("sls_ord_num").alias("order_number"), match_key("sls_prd_key").alias("product"))
+                    .repartition("order_number").distinct().checkpoint(eager=True))
+    orders = baskets.select("order_number").distinct().count()
+    sizes = baskets.groupBy("product").agg(F.count(F.lit(1)).alias("orders"))
+    a, b = (baskets.select("order_number", F.col("product").alias(f"product_{side}")) for side in "ab")
+    pairs = (a.join(b, "order_number").where("product_a < product_b").groupBy("product_a", "product_b")
+              .agg(F.count(F.lit(1)).alias("orders_together")))
+    for side in "ab":
+        pairs = pairs.join(sizes.select(F.col("product").alias(f"product_{side}"),
+                                        F.col("orders").alias(f"orders_{side}")), f"product_{side}")
+    lift = (F.col("orders_together").cast("double") * orders
+            / (F.col("orders_a").cast("double") * F.col("orders_b")))
+    return pairs.select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
+
+
+SEGMENT_SCORES = {"recency_score": "last_order", "frequency_score": "orders", "monetary_score": "revenue"}
+"""Score column -> column of ``customer_behavior`` it is taken from."""
+
+
+def customer_segments(behavior: DataFrame, levels: int = 5) -> DataFrame:
+    """Customers scored 1 to ``levels`` by recency, frequency and value.
+
+    A score is the part of all customers, in ``levels`` steps, that have a
+    lower value, so equal values score alike.  Only the lowest value of each
+    score, at most ``levels`` per column, leaves the cluster.
+    """
+    behavior = behavior.select("customer_id", "last_order", "orders", "revenue").checkpoint(eager=True)
+    customers = behavior.count()
+    scores = []
+    for name, value in SEGMENT_SCORES.items():
+        level = F.floor(F.col("below") * levels / F.lit(max(customers, 1))) + 1
+        starts = (rows_below(behavior, value).where(F.col(value).isNotNull())
+                  .groupBy(level.alias("level")).agg(F.min(value).alias("start")).collect())
+        score = F.lit(1)
+        for row in sorted(starts, key=lambda r: r["level"]):
+            score = F.when(F.col(value) >= F.lit(row["start"]), F.lit(int(row["level"]))).otherwise(score)
+        scores.append(score.cast("int").alias(name))
+    return behavior.select("*", *scores)

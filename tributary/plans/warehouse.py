@@ -12,6 +12,7 @@ import time
 import uuid
 from collections.abc import Callable, Mapping
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,17 +62,18 @@ def load_bronze(spark: SparkSession, extracts_dir: str, store: TableStore,
                 run_id: str | None = None) -> DataFrame:
     """Reload the six raw tables from ``<extracts_dir>/<table>.csv``.
 
-    Each extract is validated before its table is touched: with more than
-    ``MAX_REJECTED_ROWS`` rejects, or an extract that cannot be read, the table
-    fails and keeps its contents; later tables still load.  Returns
-    (table_name, status, rows_loaded, rows_rejected) and appends the same
-    facts to the load report, with a row without a table name for the batch.
+    Each table is emptied first.  With more than ``MAX_REJECTED_ROWS`` rejects,
+    or an extract that cannot be read, it stays empty and counts as failed;
+    later tables still load.  Returns (table_name, status, rows_loaded,
+    rows_rejected) and appends the same facts to the load report, with one
+    more row, named ``batch``, for the whole load.
     """
     run_id = run_id or uuid.uuid4().hex
     results, report, began = [], [], time.perf_counter()
     for table in RAW_TABLES:
         start = time.perf_counter()
         status, loaded, rejected = "failed", 0, 0
+        store.full_refresh(spark.createDataFrame([], RAW_SCHEMAS[table]), "bronze", table)
         try:
             rows = read_extract(spark, f"{extracts_dir.rstrip('/')}/{table}.csv", table)
             ok, rejected = rows.agg(F.count_if("accepted"), F.count_if(~F.col("accepted"))).first()
@@ -80,15 +82,15 @@ def load_bronze(spark: SparkSession, extracts_dir: str, store: TableStore,
             else:
                 store.full_refresh(rows.where("accepted").drop("accepted", "reason"), "bronze", table)
                 status, loaded, error = "loaded", ok, None
-        except PySparkException as exc:
+        except (PySparkException, Py4JJavaError) as exc:
             error = str(exc)
         results.append((table, status, int(loaded), int(rejected)))
         report.append((run_id, "bronze", table, "ok" if status == "loaded" else "failed",
                        int(loaded), int(rejected), int(time.perf_counter() - start), error))
     failed = [table for table, status, _, _ in results if status == "failed"]
-    report.append((run_id, "bronze", None, "failed" if failed else "ok", sum(r[2] for r in results),
+    report.append((run_id, "bronze", "batch", "failed" if failed else "ok", sum(r[2] for r in results),
                    sum(r[3] for r in results), int(time.perf_counter() - began),
-                   ", ".join(failed) or None))
+                   f"Failed tables: {', '.join(failed)}" if failed else None))
     record_load(store, report)
     schema = "table_name string, status string, rows_loaded bigint, rows_rejected bigint"
     return spark.createDataFrame(results, schema)
