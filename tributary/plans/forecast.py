@@ -33,15 +33,16 @@ def forecast_demand(demand: DataFrame) -> DataFrame:
     first = F.add_months(F.lit(demand.agg(F.max("month")).first()[0]).cast("date"), 1 - FORECAST_MONTHS)
     history = demand.where(F.col("month") < first)
 
-    def year_total(back: int) -> F.Column:
+    def year(back: int) -> F.Column:
         inside = (F.col("month") >= F.add_months(first, -12 * (back + 1))) & (
             F.col("month") < F.add_months(first, -12 * back))
-        return F.coalesce(F.sum(F.when(inside, F.col("units"))), F.lit(0.0))
+        return F.struct(F.sum(F.when(inside, F.col("units"))).alias("units"),
+                        F.count_distinct(F.when(inside, F.col("month"))).alias("months"))
 
-    totals = history.agg(*[year_total(back) for back in (0, *YEARS_BACK)]).first()
-    growth = [min(max(totals[0] / t, 1 / MOST_GROWTH), MOST_GROWTH) if t else 1.0 for t in totals[1:]]
-    # A year without any sales says nothing about the season.
-    known = [(back, g) for back, g, t in zip(YEARS_BACK, growth, totals[1:]) if t] or [(1, 1.0)]
+    latest, *earlier_years = history.agg(*[year(back) for back in (0, *YEARS_BACK)]).first()
+    # Only a year with sales in every month can be compared with the latest one.
+    known = [(back, min(max((latest.units or 0.0) / then.units, 1 / MOST_GROWTH), MOST_GROWTH))
+             for back, then in zip(YEARS_BACK, earlier_years) if then.months == 12 and then.units] or [(1, 1.0)]
     wanted = history.select("category_id").distinct().withColumn("forecast_month", F.explode(F.array(
         *[F.add_months(first, i) for i in range(FORECAST_MONTHS)])))
     earlier = history.withColumn("_year", F.explode(F.array(*[
