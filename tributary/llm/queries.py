@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm import extraction, mixing, pieces, quality, repeats, secrets, simhash, topk, vectors
+from tributary.llm import (
+    extraction,
+    importance,
+    lexical,
+    mixing,
+    packing,
+    pieces,
+    quality,
+    repeats,
+    secrets,
+    simhash,
+    topk,
+    vectors,
+)
 from tributary.llm.shared import read
 
 SHINGLE_WORDS = 3
@@ -89,3 +102,20 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Main text of every page, with its number of characters."""
     pages = extraction.with_main_text(read(spark, source_dir, "pages").select("page_id", "url", "html"))
     return pages.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("bigint").alias("n_chars"))
+
+
+def best_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words."""
+    return lexical.search(read(spark, source_dir, "documents"), read(spark, source_dir, "benchmark"), 10)
+
+
+def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Place of every document, or piece of a long one, in the training sequences."""
+    cut = packing.pieces(read(spark, source_dir, "documents"), packing.read_ranks(packing.ranks_path()))
+    # Packing needs no ids, so only their checksum is stored.
+    return packing.pack(cut.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def benchmark_like_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn to resemble the benchmark's texts."""
+    return importance.draw(read(spark, source_dir, "documents"), read(spark, source_dir, "benchmark"))

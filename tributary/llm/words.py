@@ -60,3 +60,11 @@ def range_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     _Powers.reach(len(words))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * _Powers.up[:len(words)])])
     return mix((sums[ends] - sums[starts]) * _Powers.down[starts])
+
+
+_TERMS = bytes(c + 32 if 65 <= c <= 90 else c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
+
+
+def terms(text: bytes | None) -> list[bytes]:
+    """Runs of ASCII letters, digits and any non-ASCII characters, with A-Z in lower case."""
+    return (text or b"").translate(_TERMS).split()
