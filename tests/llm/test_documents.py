@@ -88,15 +88,28 @@ def test_secrets_are_found_and_masked(spark, docs):
     assert masked[20] == "é [SECRET] and [SECRET]' end" and masked[1] is None and masked[23] == texts[-1][1]
 
 
+def test_long_tokens_and_many_secrets_take_linear_time(spark, docs):
+    rng = random.Random(6)
+    token = "".join(rng.choices(secrets.ALPHABET[:62], k=1_000_000))
+    many = " ".join(f"{rng.getrandbits(80):020x}" for _ in range(3000))
+    samples = spark.createDataFrame([(token[i:i + 40], 1) for i in range(0, 8000, 40)]
+                                    + [(w, 0) for w in ["internationalization", "configuration"] * 50], "token string, is_random int")
+    made = docs([(1, f"see {token} end"), (2, many)]).withColumnRenamed("score", "secrets")
+    masked = secrets.mask_secrets(made, secrets.train(samples))
+    assert masked.columns == made.columns
+    assert {r.doc_id: r.text for r in masked.collect()} == {1: "see [SECRET] end", 2: " ".join(["[SECRET]"] * 3000)}
+
+
 def test_mix_is_near_its_targets_and_repeatable(spark, docs):
     rng = random.Random(3)
     made = docs([*ODD, *[(i, sentence(rng, rng.randrange(900))) for i in range(20, 90)]])
     rows = mixing.mix(made).collect()
     assert sorted(map(str, rows)) == sorted(map(str, mixing.mix(made).collect())) and len(rows) == made.count()
     assert all(r.taken <= 3 * r["size"] for r in rows)
-    for target in {r.target for r in rows}:
-        taken = sum(r.taken for r in rows if r.target == target)
-        assert abs(taken - target) <= 3 * mixing.BLOCK_WORDS
+    source = {r.doc_id: r.source for r in made.collect()}
+    for name in set(source.values()):
+        mixed = [r for r in rows if source[r.doc_id] == name]
+        assert abs(sum(r.taken for r in mixed) - mixed[0].target) <= 3 * mixing.BLOCK_WORDS
 
 
 def test_targets_stop_at_three_times_the_source(spark):

@@ -59,9 +59,34 @@ def test_main_text_without_the_frame(spark):
     assert got == {1: "Tea & milk One two three", 2: "First story", 3: "Second story", 4: "alone", 5: ""}
 
 
+def test_wrappers_named_after_a_frame_keep_the_article():
+    page = "<div class='has-sidebar'><article><div class='entry-header'><h1>Title</h1></div>{}</article><div class='sidebar'>x</div></div>"
+    assert extraction.main_text(page.format("<p>Text</p>"), set()) == "Title Text"
+    assert extraction.main_text(page.format("<div class='wide share'>Post it</div>"), set()) == "Title"
+
+
+def test_the_nearest_page_decides_what_markup_leaves_open(spark):
+    """Pages made up for the test, without an article element: frames differ between hosts and folders."""
+    frames = {"a": "<div class='site-top'>{0} daily</div><p>{1}</p><div>Mail {0}</div>", "b": "<p>{0} shop</p><p>{1}</p><p>Cart</p><p>Cart</p>"}
+    rows = [(n, f"https://{host}.example/{folder}/{i}", frames[host].format(host + folder, f"Story {n} of {host}"))
+            for n, (host, folder, i) in enumerate((h, f, i) for h in "ab" for f in "xy" for i in range(5))]
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string")
+    got = {r.page_id: r.main_text for r in extraction.with_main_text(pages).collect()}
+    assert got == {n: f"Story {n} of {url[8]}" for n, url, _ in rows}
+
+
 def test_common_lines_are_longest():
-    assert len(extraction.common_lines([1, 2, 3, 4, 1], [3, 4, 1, 2, 1])) == 3
-    assert extraction.common_lines([], [1]) == []
+    rng = np.random.default_rng(7)
+    for n, m, kinds in [(0, 1, 1), (5, 5, 1), (6, 9, 2), (12, 10, 3), (15, 15, 6)] * 20:
+        a, b = rng.integers(kinds, size=n).tolist(), rng.integers(kinds, size=m).tolist()
+        table = np.zeros((n + 1, m + 1), int)
+        for i in range(n):
+            for j in range(m):
+                table[i + 1, j + 1] = table[i, j] + 1 if a[i] == b[j] else max(table[i, j + 1], table[i + 1, j])
+        found = extraction.common_lines(a, b)
+        assert len(found) == table[n, m] and all(a[i] == b[j] for i, j in found)
+        assert all(x[0] < y[0] and x[1] < y[1] for x, y in zip(found, found[1:]))
+    assert len(extraction.common_lines([1, *[0] * 20_000], [2, *[0] * 20_000, 3])) == 20_000
 
 
 def test_audit_finds_exactly_the_damage(spark):

@@ -10,8 +10,6 @@ and deleted.
 
 from __future__ import annotations
 
-import re
-from bisect import bisect_left
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -32,7 +30,7 @@ FRAME_ROLES = frozenset("navigation banner contentinfo complementary search dial
 FRAME_WORDS = frozenset("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent "
                         "cookie cookies footer header menu modal nav navbar navigation newsletter notice notices popup "
                         "promo related share sidebar social sponsor sponsored subscribe".split())
-"""Words in the class or id of an element that mark it as part of the page's frame."""
+"""Classes or ids that mark an element as part of the page's frame."""
 
 FRAME, OPEN, ARTICLE = 0, 1, 2
 
@@ -53,7 +51,8 @@ class _Lines(HTMLParser):
         self.parts.clear()
 
     def kind(self, tag: str, attributes: dict[str, str | None]) -> int:
-        words = set(re.split(r"[^a-z]+", f"{attributes.get('class') or ''} {attributes.get('id') or ''}".lower()))
+        # Whole names only: a wrapper called "has-sidebar" holds the article as well.
+        words = set(f"{attributes.get('class') or ''} {attributes.get('id') or ''}".lower().split())
         framed = tag in FRAME_TAGS or attributes.get("role") in FRAME_ROLES or "hidden" in attributes
         if framed or (words & FRAME_WORDS and tag not in ("html", "body", "main")) or self.stack[-1][1] == FRAME:
             return FRAME
@@ -108,26 +107,36 @@ def main_text(html: str | None, deleted: set[int]) -> str:
 
 
 def common_lines(a: list[int], b: list[int]) -> list[tuple[int, int]]:
-    """Positions of a longest common subsequence of two sequences of hashes."""
-    places: dict[int, list[int]] = {}
-    for j in reversed(range(len(b))):
-        places.setdefault(b[j], []).append(j)
-    ends: list[int] = []
-    chains: list[tuple] = []
-    for i, line in enumerate(a):
-        for j in places.get(line, ()):
-            at = bisect_left(ends, j)
-            chain = (i, j, chains[at - 1] if at else None)
-            if at == len(ends):
-                ends.append(j)
-                chains.append(chain)
-            else:
-                ends[at], chains[at] = j, chain
-    found, chain = [], chains[-1] if chains else None
-    while chain:
-        found.append(chain[:2])
-        chain = chain[2]
-    return found[::-1]
+    """Positions of a longest common subsequence of two sequences of hashes.
+
+    Row i of the usual table, the longest common subsequence of a's first i
+    lines and each start of b, rises by at most one from column to column.  A
+    whole number keeps it, with a zero bit for each rise, and one addition
+    makes the next row, however often lines repeat.
+    """
+    first = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+    both = [(i, i) for i in range(first)]
+    shared = set(a[first:]).intersection(b[first:])
+    left, right = ([i for i in range(first, len(lines)) if lines[i] in shared] for lines in (a, b))
+    places = dict.fromkeys(shared, 0)
+    for column, j in enumerate(right):
+        places[b[j]] |= 1 << column
+    row = full = (1 << len(right)) - 1
+    rows = [row]
+    for i in left:
+        met = row & places[a[i]]
+        row = (row + met | row - met) & full
+        rows.append(row)
+    found, i, j = [], len(left), len(right)
+    while i and j:
+        if rows[i] >> j - 1 & 1:
+            j -= 1
+        else:
+            i -= 1
+            if rows[i] >> j - 1 & 1:
+                j -= 1
+                found.append((left[i], right[j]))
+    return both + found[::-1]
 
 
 def _outlines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

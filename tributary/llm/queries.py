@@ -62,8 +62,10 @@ def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(
             ":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
-    counts = [F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{name}")
-              for k, name in enumerate(secrets.KINDS)]
+    def count(kind: int) -> F.Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint")
+
+    counts = [count(kind).alias(f"n_{name}") for kind, name in enumerate(secrets.KINDS)]
     return found.select("doc_id", *counts, F.sha2(listed(known), 256).alias("base_sha256"),
                         listed(F.col("secrets")).alias("spans"))
 

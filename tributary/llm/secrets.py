@@ -35,6 +35,10 @@ MIN_RATIO = 15.0
 MASK = "[SECRET]"
 
 
+CHUNK = 256
+"""Matches gathered before they are set down: appending copies an array, so it stays short."""
+
+
 def find(text: Column, pattern: str) -> Column:
     """Matches of ``pattern`` from left to right: array of start, end, value (group 1).
 
@@ -44,17 +48,21 @@ def find(text: Column, pattern: str) -> Column:
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
                          F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"),
                          F.regexp_extract_all(text, F.lit(pattern), F.lit(1)).alias("value"))
-    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
+    spans = "array<struct<start:int,end:int,value:string>>"
+    none, nothing = F.array().cast(spans), F.array().cast(f"array<{spans}>")
 
     def step(seen: Column, part: Column) -> Column:
         start = seen["end"] + F.length(part["gap"])
         end = start + F.length(part["match"])
         span = F.struct(start.alias("start"), end.alias("end"), part["value"].alias("value"))
-        return F.when(part["match"].isNull(), seen).otherwise(
-            F.struct(end.alias("end"), F.array_append(seen["found"], span).alias("found")))
+        full = F.size(seen["found"]) == CHUNK
+        return F.when(part["match"].isNull(), seen).otherwise(F.struct(
+            end.alias("end"),
+            F.when(full, F.array_append(seen["done"], seen["found"])).otherwise(seen["done"]).alias("done"),
+            F.when(full, F.array(span)).otherwise(F.array_append(seen["found"], span)).alias("found")))
 
-    return F.aggregate(parts, F.struct(F.lit(0).alias("end"), none.alias("found")), step,
-                       lambda seen: seen["found"])
+    start = F.struct(F.lit(0).alias("end"), nothing.alias("done"), none.alias("found"))
+    return F.aggregate(parts, start, step, lambda seen: F.flatten(F.array_append(seen["done"], seen["found"])))
 
 
 def _kind_spans(text: Column, kind: int, pattern: str, test: str) -> Column:
@@ -81,9 +89,14 @@ class RandomnessModel:
     def ratio(self, token: Column) -> Column:
         size = len(ALPHABET)
         table = F.split(F.lit(",".join(f"{w:.4f}" for w in self.weights.ravel())), ",").cast("array<double>")
-        code = lambda i: F.instr(F.lit(ALPHABET), F.substring(token, i, F.lit(1))) - 1
-        return F.aggregate(F.sequence(F.lit(1), F.length(token) - 1), F.lit(0.0),
-                           lambda total, i: total + F.get(table, code(i) * size + code(i + 1)))
+
+        def step(seen: Column, character: Column) -> Column:
+            code = F.instr(F.lit(ALPHABET), character) - 1
+            weight = F.when(seen["last"] < 0, F.lit(0.0)).otherwise(F.get(table, seen["last"] * size + code))
+            return F.struct(code.alias("last"), (seen["total"] + weight).alias("total"))
+
+        return F.aggregate(F.split(token, ""), F.struct(F.lit(-1).alias("last"), F.lit(0.0).alias("total")), step,
+                           lambda seen: seen["total"])
 
 
 def train(samples: DataFrame) -> RandomnessModel:
@@ -123,8 +136,8 @@ def samples_from(docs: DataFrame, ordinary_documents: int = 2000) -> DataFrame:
                   .unionAll(ordinary.select("token", F.lit(0).alias("is_random"))))
 
 
-def with_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
-    """Add ``secrets``: spans (start, kind, end, value) by start; none for a NULL text.
+def with_secrets(docs: DataFrame, model: RandomnessModel, name: str = "secrets") -> DataFrame:
+    """Add ``name``: spans (start, kind, end, value) by start; none for a NULL text.
 
     ``kind`` is the position in ``KINDS``; tokens found by the models come
     last (``len(KINDS)``) and never overlap a known secret.
@@ -135,12 +148,12 @@ def with_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
     random = F.filter(tokens, lambda t: ~F.exists(
         "_known", lambda k: (k["start"] < t["end"]) & (t["start"] < k["end"]))
         & (model.ratio(t["value"]) >= MIN_RATIO))
-    return found.withColumn("secrets", F.array_sort(F.concat("_known", random))).drop("_known")
+    return found.withColumn(name, F.array_sort(F.concat("_known", random))).drop("_known")
 
 
 def mask_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
     """Documents with every secret in their text replaced by ``MASK``."""
-    found = with_secrets(docs, model)
+    found = with_secrets(docs, model, "_secrets")
 
     def step(done: Column, span: Column) -> Column:
         before = F.substring("text", done["at"] + 1, span["start"] - done["at"])
@@ -148,7 +161,7 @@ def mask_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
             span["end"].alias("at"), F.concat(done["text"], before, F.lit(MASK)).alias("text"))
         ).otherwise(F.struct(F.greatest(done["at"], span["end"]).alias("at"), done["text"].alias("text")))
 
-    masked = F.aggregate("secrets", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step,
+    masked = F.aggregate("_secrets", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step,
                          lambda done: F.concat(done["text"], F.substring("text", done["at"] + 1, F.length("text"))))
-    text = F.when(F.size("secrets") > 0, masked).otherwise(F.col("text"))
-    return found.withColumn("text", text).drop("secrets")
+    text = F.when(F.size("_secrets") > 0, masked).otherwise(F.col("text"))
+    return found.withColumn("text", text).drop("_secrets")
