@@ -6,6 +6,7 @@ import datetime
 import decimal
 import math
 import os
+import re
 from collections import Counter
 
 import duckdb
@@ -18,22 +19,24 @@ from tributary.schemas import RAW_TABLES
 TABLES = RAW_TABLES + ("sales_extract_lines",)
 
 
-FROM_SPARK = ("silver_sales", "silver_demographics", "silver_locations")
-"""Clean tables without reference SQL: their rules are tested with written-out rows, and
-the SQL of later layers reads the tables themselves."""
+FROM_SPARK = ("silver_customers", "silver_products", "silver_sales", "silver_demographics",
+              "silver_locations", "dim_customers", "dim_product", "fact_sales")
+"""Tables without reference SQL: their rules are tested with written-out rows, and the SQL
+of later layers reads the tables themselves."""
 
 
 def duckdb_rows(source_dir: str, name: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     spark = SparkSession.getActiveSession()
-    for layer in FROM_SPARK:
+    sql = reference_sql(name)
+    for layer in set(re.findall(r"\w+", sql)).intersection(FROM_SPARK):
         con.register(layer, getattr(jobs, layer)(spark, source_dir).toArrow())
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = os.path.join(source_dir, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    cur = con.execute(reference_sql(name))
+    cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
 

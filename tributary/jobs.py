@@ -15,7 +15,18 @@ from pyspark.sql import functions as F
 
 from tributary.functions.cleansing import month_start
 from tributary.operators import profile
-from tributary.plans import audits, forecast, gold, increments, quality, reports, silver, warehouse
+from tributary.plans import (
+    audits,
+    forecast,
+    gold,
+    history,
+    increments,
+    quality,
+    reports,
+    restatements,
+    silver,
+    warehouse,
+)
 from tributary.schemas import RAW_TABLES, SILVER_TABLES, SUM_WHOLE
 from tributary.session import new_run_dir
 from tributary.sources import extract_lines
@@ -272,6 +283,21 @@ def monthly_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return forecast.forecast_demand(forecast.monthly_demand(_costed_sales(Warehouse(spark, source_dir))))
 
 
+# History -----------------------------------------------------------------------
+
+def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer versions with the periods in which they are valid and known."""
+    raw = RawLayer(spark, source_dir)
+    return history.customer_history(raw.customers, raw["crm_cust_info_changes"])
+
+
+def sales_as_known(spark: SparkSession, source_dir: str, known_at: str = "2025-12-16 00:00:00") -> DataFrame:
+    """Order lines with the customer and product details known at ``known_at``."""
+    w = Warehouse(spark, source_dir)
+    return history.sales_as_known(w.sales, w.raw.customers, w.raw["crm_cust_info_changes"], w.raw.products,
+                                  w.raw["crm_prd_info_changes"], known_at)
+
+
 # Quality checks --------------------------------------------------------------
 
 def check_customer_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -505,6 +531,15 @@ def scheduled_sales_merge(spark: SparkSession, source_dir: str, store_dir: str |
     return increments.merge_sales_by_month(parsed, _run_store(spark, "scheduled_merge", store_dir))
 
 
+def revenue_restatements(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Keep the stored monthly revenue report current; every published figure that changed."""
+    raw = RawLayer(spark, source_dir)
+    log = restatements.update_revenue(
+        _run_store(spark, "revenue_restatements", store_dir), raw.sales,
+        extract_lines.parse_extract_lines(raw.extract_lines), raw.products, raw["crm_prd_info_changes"])
+    return restatements.restated_figures(log)
+
+
 def silver_sales_partition_refresh(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store clean sales by order year, then add newly arrived extract lines,
     rewriting only the years they touch."""

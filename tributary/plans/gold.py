@@ -22,6 +22,7 @@ from tributary.operators.joins import (
     left_join_skew_safe,
 )
 from tributary.operators.surrogate import number_rows
+from tributary.session import shared_dir
 
 FACT_COLUMNS = ("order_number", "product_okey", "customer_key", "order_date",
                 "shipping_date", "due_date", "sales", "quantity", "price")
@@ -129,6 +130,9 @@ def enriched_sales(sales: DataFrame, customers_dim: DataFrame,
         match_key("product_key").alias("_dim_pk"), *product_key, "product_key",
         F.col("product_number").alias("product_name"), "category", "sub_category",
         "product_line")
+    # Each dimension is built once: the few columns kept here are counted and joined.
+    shared_dir(sales.sparkSession)
+    cust, prod = cust.checkpoint(), prod.checkpoint()
     n_cust, n_prod = cust.count(), prod.count()
     # Hot keys matter only for a dimension too large to broadcast; they are
     # found in one pass over the un-joined lines.

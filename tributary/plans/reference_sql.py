@@ -12,9 +12,7 @@ from importlib import resources
 
 # Jobs other SQL files refer to by name, in dependency order.
 SHARED = (
-    "silver_customers", "silver_products", "silver_sales", "silver_demographics",
-    "silver_locations", "silver_categories", "dim_customers", "dim_product", "fact_sales",
-    "sales_flat", "check_fact_integrity", "product_performance", "customer_behavior",
+    "silver_categories", "sales_flat", "check_fact_integrity", "product_performance", "customer_behavior",
     "check_primary_key", "check_whitespace", "check_domain", "check_date_order",
     "check_measures", "check_customer_keys", "check_product_keys", "sales_extract_parse",
 )

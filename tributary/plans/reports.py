@@ -31,14 +31,21 @@ def sales_summary(flat: DataFrame) -> DataFrame:
 
 
 def customer_behavior(flat: DataFrame) -> DataFrame:
-    """Per customer: orders, revenue, distinct products, first and last order date."""
-    return flat.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
-        F.count_distinct("order_number").alias("orders"),
-        _sum_whole("sales").alias("revenue"),
-        F.count_distinct("product_key").alias("products"),
-        F.min("order_date").alias("first_order"),
-        F.max("order_date").alias("last_order"),
-    )
+    """Per customer: orders, revenue, distinct products, first and last order date.
+
+    Orders and products are each counted from one row per customer and value,
+    so no sales row is copied for the two distinct counts.
+    """
+    known = flat.where(F.col("customer_id").isNotNull())
+    by_order = known.groupBy("customer_id", "order_number").agg(
+        F.sum("sales").alias("sales"), F.min("order_date").alias("first"), F.max("order_date").alias("last"))
+    orders = by_order.groupBy("customer_id").agg(
+        F.count("order_number").alias("orders"), _sum_whole("sales").alias("revenue"),
+        F.min("first").alias("first_order"), F.max("last").alias("last_order"))
+    products = (known.groupBy("customer_id", "product_key").agg(F.lit(1))
+                     .groupBy("customer_id").agg(F.count("product_key").alias("products")))
+    return orders.join(products, "customer_id").select(
+        "customer_id", "orders", "revenue", "products", "first_order", "last_order")
 
 
 def product_totals(flat: DataFrame) -> DataFrame:

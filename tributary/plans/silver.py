@@ -8,6 +8,7 @@ included, are map-only projections and filters.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,9 +53,13 @@ def silver_customers(raw: DataFrame) -> DataFrame:
     to any date.  Names lose outer spaces; marital status and gender codes are
     decoded, anything unlisted giving ``N/A``.
     """
-    newest = latest_per_key(raw.where(F.col("cst_id").isNotNull()), ["cst_id"],
-                            [F.col("cst_create_date").desc_nulls_last()])
-    return newest.select(
+    return clean_customers(latest_per_key(raw.where(F.col("cst_id").isNotNull()), ["cst_id"],
+                                          [F.col("cst_create_date").desc_nulls_last()]))
+
+
+def clean_customers(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Customer rows with trimmed names and decoded codes, plus the columns in ``carry``."""
+    return raw.select(
         "cst_id",
         "cst_key",
         trim_spaces("cst_firstname").alias("cst_firstname"),
@@ -62,6 +67,7 @@ def silver_customers(raw: DataFrame) -> DataFrame:
         decode_codes("cst_marital_status", MARITAL_STATUS_CODES).alias("cst_marital_status"),
         decode_codes("cst_gndr", CRM_GENDER_CODES).alias("cst_gndr"),
         "cst_create_date",
+        *carry,
     )
 
 
@@ -97,8 +103,8 @@ def repaired_measures(sales: str = "sls_sales", qty: str = "sls_quantity",
             repair_price(sales, qty, price).alias(price))
 
 
-def silver_sales(raw: DataFrame) -> DataFrame:
-    """Order lines from 2000 on with repaired amount and unit price.
+def silver_sales(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Order lines from 2000 on with repaired amount and unit price, plus the columns in ``carry``.
 
     No deduplication.  Both repairs read the raw values in one projection, so
     a repaired amount never feeds the price rule.
@@ -107,7 +113,7 @@ def silver_sales(raw: DataFrame) -> DataFrame:
     return kept_order_lines(raw).select(
         "sls_ord_num", "sls_prd_key", "sls_cust_id",
         "sls_order_dt", "sls_ship_dt", "sls_due_dt",
-        amount, "sls_quantity", price,
+        amount, "sls_quantity", price, *carry,
     )
 
 

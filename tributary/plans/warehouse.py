@@ -14,7 +14,7 @@ from collections.abc import Callable, Mapping
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,7 +62,8 @@ def load_bronze(spark: SparkSession, extracts_dir: str, store: TableStore,
                 run_id: str | None = None) -> DataFrame:
     """Reload the six raw tables from ``<extracts_dir>/<table>.csv``.
 
-    Each table is emptied first.  With more than ``MAX_REJECTED_ROWS`` rejects,
+    Each table is emptied first, and rows are counted while they are written,
+    so an extract is parsed once.  With more than ``MAX_REJECTED_ROWS`` rejects,
     or an extract that cannot be read, it stays empty and counts as failed;
     later tables still load.  Returns (table_name, status, rows_loaded,
     rows_rejected) and appends the same facts to the load report, with one
@@ -75,13 +76,16 @@ def load_bronze(spark: SparkSession, extracts_dir: str, store: TableStore,
         status, loaded, rejected = "failed", 0, 0
         store.full_refresh(spark.createDataFrame([], RAW_SCHEMAS[table]), "bronze", table)
         try:
-            rows = read_extract(spark, f"{extracts_dir.rstrip('/')}/{table}.csv", table)
-            ok, rejected = rows.agg(F.count_if("accepted"), F.count_if(~F.col("accepted"))).first()
+            counts = Observation()
+            rows = read_extract(spark, f"{extracts_dir.rstrip('/')}/{table}.csv", table).observe(
+                counts, F.count_if("accepted").alias("ok"), F.count_if(~F.col("accepted")).alias("rejected"))
+            store.full_refresh(rows.where("accepted").drop("accepted", "reason"), "bronze", table)
+            rejected = counts.get["rejected"]
             if rejected > MAX_REJECTED_ROWS:
                 error = f"{rejected} rows rejected"
+                store.full_refresh(spark.createDataFrame([], RAW_SCHEMAS[table]), "bronze", table)
             else:
-                store.full_refresh(rows.where("accepted").drop("accepted", "reason"), "bronze", table)
-                status, loaded, error = "loaded", ok, None
+                status, loaded, error = "loaded", counts.get["ok"], None
         except (PySparkException, Py4JJavaError) as exc:
             error = str(exc)
         results.append((table, status, int(loaded), int(rejected)))

@@ -66,6 +66,13 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
 
 RAW_TABLES: tuple[str, ...] = tuple(RAW_SCHEMAS)
 
+DELIVERED_SCHEMAS: dict[str, T.StructType] = {
+    **{f"{table}_changes": T.StructType([*RAW_SCHEMAS[table].fields, T.StructField("arrived_at", T.TimestampNTZType())])
+       for table in ("crm_cust_info", "crm_prd_info")},
+    **{f"{table}_next": RAW_SCHEMAS[table] for table in ("erp_cust_az12", "erp_loc_a101")},
+}
+"""Later deliveries: changed CRM rows with their arrival, and the next snapshots of the ERP tables."""
+
 # Maximum text width per raw column; a longer value (trailing spaces not
 # counted) does not fit the declared column.  Every text column not listed
 # here is 50 wide.

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tributary.schemas import EXTRACT_LINE_SCHEMA, RAW_SCHEMAS
+from tributary.schemas import DELIVERED_SCHEMAS, EXTRACT_LINE_SCHEMA, RAW_SCHEMAS
 
 
 def table_path(source_dir: str, name: str) -> str:
@@ -21,7 +21,7 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     Known raw tables are read with their declared column order.
     """
     df = spark.read.parquet(table_path(source_dir, name))
-    schema = RAW_SCHEMAS.get(name)
+    schema = DELIVERED_SCHEMAS.get(name) or RAW_SCHEMAS.get(name)
     if schema is not None:
         df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
     elif name == "sales_extract_lines":
