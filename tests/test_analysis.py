@@ -78,7 +78,7 @@ def test_unmapped_values_are_counted_as_the_rules_see_them(spark, sf0001):
 def test_monthly_merge_ends_with_the_rows_of_one_merge(spark, sf0001):
     parsed = extract_lines.parse_extract_lines(read_table(spark, sf0001, "sales_extract_lines"))
     store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-    stored = lambda table: sorted(map(str, store.read("silver", table).drop("first_run").collect()))
+    stored = lambda table: sorted(map(str, store.read_parts("silver", table, increments.MERGED_SALES_SCHEMA).drop("first_run").collect()))
     report = sorted(increments.merge_sales_by_month(parsed, store, "monthly").collect())
     increments.sales_upsert(parsed, store, "once")
     assert stored("monthly") == stored("once")

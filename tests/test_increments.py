@@ -55,6 +55,29 @@ def test_sales_upsert_is_idempotent(spark, sf001, store):
     assert len(keys) == len(set(keys))
 
 
+def test_small_merge_leaves_most_parts_untouched(spark, sf001, store, monkeypatch):
+    parsed = extract_lines.parse_extract_lines(read_table(spark, sf001, "sales_extract_lines")).checkpoint()
+    last = parsed.agg(F.max("arrived_at")).first()[0]
+    orders = parsed.where(F.col("arrived_at") == F.lit(last)).select("sls_ord_num").limit(1)
+    batch = parsed.join(orders, "sls_ord_num", "left_semi").select(*parsed.columns).checkpoint()
+    earlier = parsed.exceptAll(batch)
+    increments.sales_upsert(earlier, store, orders=50)
+    files = lambda: {os.path.join(d, f) for d, _, names in os.walk(store.path("silver", "sales_merged")) for f in names
+                     if f.endswith(".parquet")}
+    before = files()
+    # A merge that stops before its list of parts is written changes nothing, and can be repeated.
+    rows = _rows(increments.sales_upsert(earlier.limit(0), store, orders=50))
+    with monkeypatch.context() as stopping:
+        stopping.setattr(TableStore, "append", lambda *a, **k: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError):
+            increments.sales_upsert(batch, store, orders=50)
+    assert _rows(store.read_parts("silver", "sales_merged", increments.MERGED_SALES_SCHEMA).drop("part", "first_run")) == rows
+    merged = _rows(increments.sales_upsert(batch, store, orders=50))
+    assert before <= files() and len(files() - before) <= 3 < len(before)
+    whole = increments.sales_upsert(parsed, store, "whole")
+    assert merged == _rows(whole)
+
+
 def _year_files(path):
     found = {}
     for d in os.listdir(path):

@@ -17,6 +17,8 @@ from tributary.functions.cleansing import month_start
 from tributary.operators import profile
 from tributary.plans import (
     audits,
+    discovery,
+    drivers,
     forecast,
     gold,
     history,
@@ -25,6 +27,7 @@ from tributary.plans import (
     reports,
     restatements,
     silver,
+    snapshots,
     warehouse,
 )
 from tributary.schemas import RAW_TABLES, SILVER_TABLES, SUM_WHOLE
@@ -298,6 +301,18 @@ def sales_as_known(spark: SparkSession, source_dir: str, known_at: str = "2025-1
                                   w.raw["crm_prd_info_changes"], known_at)
 
 
+def erp_snapshot_changes(spark: SparkSession, source_dir: str, as_of: str = "2026-01-01") -> DataFrame:
+    """Customers that differ between the ERP tables and their next snapshots."""
+    raw = RawLayer(spark, source_dir)
+    return snapshots.erp_snapshot_changes(raw.demographics, raw["erp_cust_az12_next"], raw.locations,
+                                          raw["erp_loc_a101_next"], as_of)
+
+
+def revenue_change_drivers(spark: SparkSession, source_dir: str, before: int = 2024, after: int = 2025) -> DataFrame:
+    """Customer and product groups that explain the change in revenue between two years."""
+    return drivers.revenue_change_drivers(Warehouse(spark, source_dir).sales_attributes, before, after)
+
+
 # Quality checks --------------------------------------------------------------
 
 def check_customer_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -387,6 +402,16 @@ def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return profile.column_profile(_raw_tables(Warehouse(spark, source_dir)))
 
 
+def column_inclusions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far each raw column's values occur in columns of other tables."""
+    return discovery.column_inclusions(_raw_tables(Warehouse(spark, source_dir)))
+
+
+def column_dependencies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Smallest sets of columns that determine each column of a raw table."""
+    return discovery.column_dependencies(_raw_tables(Warehouse(spark, source_dir)))
+
+
 def order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean order lines rolled up to one row per order."""
     return audits.order_totals(Warehouse(spark, source_dir).sales)

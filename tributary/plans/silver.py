@@ -117,20 +117,22 @@ def silver_sales(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def silver_demographics(raw: DataFrame, as_of=None) -> DataFrame:
+def silver_demographics(raw: DataFrame, as_of=None, carry: Sequence[str] = ()) -> DataFrame:
     """ERP demographics: ``NAS`` prefix stripped, future birthdates blanked."""
     return raw.select(
         strip_key_prefix("CID", "NAS").alias("CID"),
         null_future_dates("BDATE", as_of_column(as_of)).alias("BDATE"),
         normalize_synonyms("GEN", ERP_GENDER_SPELLINGS).alias("GEN"),
+        *carry,
     )
 
 
-def silver_locations(raw: DataFrame) -> DataFrame:
+def silver_locations(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """ERP locations: dashes removed from ids, country spellings standardized."""
     return raw.select(
         strip_key_separator("CID", "-").alias("CID"),
         normalize_synonyms("CNTRY", COUNTRY_SPELLINGS).alias("CNTRY"),
+        *carry,
     )
 
 

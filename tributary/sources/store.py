@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -106,3 +107,29 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.root}/{layer}/{table}@{self._version(layer, table) + 1}")
+
+    def read_parts(self, layer: str, table: str, schema: T.StructType) -> DataFrame:
+        """A table kept part by part (``replace_parts``), with its column ``part``.
+
+        Of every part, the newest finished version counts.
+        """
+        columns = [*schema.fields, T.StructField("part", T.StringType()), T.StructField("version", T.LongType())]
+        newest = self._part_versions(layer, table).groupBy("part").agg(F.max("version").alias("version"))
+        stored = self.read(layer, table, T.StructType(columns)).withColumn("part", F.col("part").cast("string"))
+        return stored.join(F.broadcast(newest), ["part", "version"], "left_semi").select(*[c.name for c in columns[:-1]])
+
+    def replace_parts(self, df: DataFrame, layer: str, table: str) -> None:
+        """Write new versions of the parts (column ``part``) that ``df`` holds; others keep their files.
+
+        Nothing stored is touched: readers use the new versions once their
+        list is written, in one file, so a stop at any point leaves the old
+        contents, and the next call takes the unfinished number over.
+        """
+        version = (self._part_versions(layer, table).agg(F.max("version")).first()[0] or 0) + 1
+        self.overwrite_partitions(df.withColumn("version", F.lit(version).cast("bigint")), layer, table, ["version", "part"])
+        written = self.read(layer, table).where(F.col("version") == version)
+        parts = written.select(F.col("part").cast("string").alias("part")).distinct()
+        self.append(parts.withColumn("version", F.lit(version).cast("bigint")).coalesce(1), layer, f"{table}.parts")
+
+    def _part_versions(self, layer: str, table: str) -> DataFrame:
+        return self.read(layer, f"{table}.parts", "part string, version bigint")

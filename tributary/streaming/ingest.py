@@ -31,14 +31,20 @@ REJECT_SCHEMA = T.StructType([
 KEYS = ["extract_file", "line_no"]
 
 
-def _new_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """Rows of ``batch`` whose key is not stored yet, one per key.
+FILE_GROUPS = 64
+"""Folders a sink is divided into by the name of the extract file."""
 
-    Only stored keys of the batch's own files are compared.
+
+def _append_new(batch: DataFrame, store: TableStore, layer: str, table: str, schema: T.StructType) -> None:
+    """Append the rows of ``batch`` whose key is not stored yet, one per key.
+
+    Only the folders of the batch's own files are read.
     """
-    files = batch.select("extract_file").distinct()
-    stored_keys = stored.select(*KEYS).join(files, "extract_file", "left_semi")
-    return batch.dropDuplicates(KEYS).join(stored_keys, KEYS, "left_anti")
+    batch = batch.withColumn("file_group", F.pmod(F.xxhash64("extract_file"), F.lit(FILE_GROUPS)).cast("int"))
+    groups = [r[0] for r in batch.select("file_group").distinct().collect()]
+    stored = store.read(layer, table, T.StructType([*schema.fields, T.StructField("file_group", T.IntegerType())]))
+    known = stored.where(F.col("file_group").isin(groups)).select(*KEYS)
+    store.append(batch.dropDuplicates(KEYS).join(known, KEYS, "left_anti").select(*batch.columns), layer, table, ["file_group"])
 
 
 def ingest_batch(batch: DataFrame, store: TableStore, accepted_table: str,
@@ -49,10 +55,8 @@ def ingest_batch(batch: DataFrame, store: TableStore, accepted_table: str,
         "extract_file", "line_no", *typed_fields(), "arrived_at")
     rejects = checked.where(F.col("reason").isNotNull()).select(
         "extract_file", "line_no", "line", "reason", "arrived_at")
-    store.append(_new_rows(accepted, store.read("bronze", accepted_table, EXTRACT_SALES_SCHEMA)),
-                 "bronze", accepted_table)
-    store.append(_new_rows(rejects, store.read("audit", rejects_table, REJECT_SCHEMA)),
-                 "audit", rejects_table)
+    _append_new(accepted, store, "bronze", accepted_table, EXTRACT_SALES_SCHEMA)
+    _append_new(rejects, store, "audit", rejects_table, REJECT_SCHEMA)
     checked.unpersist()
 
 
