@@ -86,3 +86,15 @@ def test_monthly_merge_ends_with_the_rows_of_one_merge(spark, sf0001):
     # An old run again changes neither the table nor what the runs report.
     assert sorted(increments.merge_sales_by_month(parsed, store, "monthly").collect()) == report
     assert stored("monthly") == stored("once")
+
+
+def test_return_probability_beats_the_average(spark, sf0001, sf001, odd):
+    for folder in (sf0001, sf001, odd):
+        sales = jobs.silver_sales(spark, folder).checkpoint()
+        last = sales.agg(F.max("sls_order_dt")).first()[0]
+        first = F.trunc(F.add_months(F.lit(last), -2), "month")
+        back = {r[0] for r in sales.where(F.col("sls_order_dt") >= first).select("sls_cust_id").distinct().collect()}
+        rows = [(r.probability, r.customer_id in back) for r in jobs.customer_return_probability(spark, folder).collect()]
+        mean = sum(y for _, y in rows) / len(rows)
+        assert all(0 <= p <= 1 for p, _ in rows)
+        assert sum((p - y) ** 2 for p, y in rows) < sum((mean - y) ** 2 for _, y in rows)

@@ -26,6 +26,7 @@ from tributary.plans import (
     quality,
     reports,
     restatements,
+    retention,
     silver,
     snapshots,
     warehouse,
@@ -281,6 +282,12 @@ def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.customer_segments(customer_behavior(spark, source_dir))
 
 
+def customer_return_probability(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chance that each customer orders again in the last three months of the sales."""
+    w = Warehouse(spark, source_dir)
+    return retention.return_probability(w.sales, w.customers)
+
+
 def monthly_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Unit demand per category in the last three months, forecast from earlier ones."""
     return forecast.forecast_demand(forecast.monthly_demand(_costed_sales(Warehouse(spark, source_dir))))
