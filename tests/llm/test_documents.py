@@ -72,6 +72,28 @@ def test_repeats_equal_brute_force(spark, docs, monkeypatch):
             assert r.kept.encode() == b" ".join(w for k, w in enumerate(words) if k not in gone)
 
 
+def test_a_line_repeated_in_one_document_is_opened_once(spark, docs, monkeypatch):
+    """Lines made up for the test; the earlier document holds the middle of the repeated one."""
+    rng = random.Random(9)
+    line = sentence(rng, 60)
+    inner = " ".join(line.split()[10:45])
+    search = repeats._search_shard
+    sizes = spark.sparkContext.accumulator(0)
+
+    def counting(window):
+        plain = search(window)
+
+        def counted(rows):
+            sizes.add(len(rows))
+            return plain(rows)
+        return counted
+
+    monkeypatch.setattr(repeats, "_search_shard", counting)
+    rows = {r.doc_id: r for r in repeats.without_repeats(docs([(1, inner), (2, "\n".join([line] * 20_000))]), 30).collect()}
+    assert (rows[1].n_removed, rows[2].n_removed) == (0, 35 * 20_000)
+    assert sizes.value < 100
+
+
 def test_secrets_are_found_and_masked(spark, docs):
     key = "AKIA" + "ABCDEFGH12345678"
     texts = [*ODD, (20, f"é {key} and token: 'abcdef-123456' end"), (21, "token=secret: abcdefghijklmnop"),

@@ -5,7 +5,8 @@ smallest hash of the short word runs in it, so equal windows have equal
 anchors wherever they stand.  Neighbouring windows with one anchor form a
 segment.  Segments are compared in the shard of their anchor:
 
-* equal segments are represented by one of the first document that has them;
+* equal segments are represented by one of the first document that has them,
+  and all its copies share what is found for it;
 * the representatives of an anchor are put in a compressed full-text index
   and streamed against it, window by window;
 * an anchor with too many different segments for one index sends its single
@@ -80,24 +81,23 @@ def _open_segments(window: int):
         for batch in batches:
             for at in range(0, len(batch), 200):
                 found = []
-                for row, doc, text, starts, counts, keys, crowded in batch[
-                        ["row", "doc_id", "text", "start", "windows", "anchor", "crowded"]].iloc[at:at + 200].itertuples(index=False):
+                for doc, text, chosen in batch[["doc_id", "text", "chosen"]].iloc[at:at + 200].itertuples(index=False):
                     words = word_hashes(text)
-                    short = words.astype(np.uint32)
-                    for start, count, anchor, full in zip(starts, counts, keys, crowded):
-                        if full:
+                    for part in chosen:
+                        start, count, anchor, content = part["start"], part["windows"], part["anchor"], part["content"]
+                        if part["crowded"]:
                             first = np.arange(start, start + count)
                             hashed = range_hashes(words, first, first + window).view(np.int64)
-                            found += [(row, doc, s, h, None) for s, h in zip(first, hashed)]
+                            found += [(doc, anchor, content, n, h, None) for n, h in enumerate(hashed)]
                         else:
-                            found.append((row, doc, start, anchor, short[start:start + count + window - 1].tobytes()))
-                yield pd.DataFrame(found, columns=["row", "doc_id", "start", "anchor", "words"])
+                            found.append((doc, anchor, content, 0, 0, words[start:start + count + window - 1].tobytes()))
+                yield pd.DataFrame(found, columns=["doc_id", "anchor", "content", "at", "hash", "words"])
     return opened
 
 
 def _search_shard(window: int):
     def search(rows: pd.DataFrame) -> pd.DataFrame:
-        texts = [np.frombuffer(w, np.uint32) for w in rows["words"]]
+        texts = [np.frombuffer(w, np.uint64) for w in rows["words"]]
         # Only windows that share an anchor are to meet, but equal windows always do.
         _, symbols = np.unique(np.concatenate(texts), return_inverse=True)
         lengths = np.fromiter(map(len, texts), np.int64, len(texts))
@@ -108,14 +108,11 @@ def _search_shard(window: int):
         owner = np.repeat(np.arange(len(texts)), lengths + 1)[stops]
         hit = index.first_owners(stops, window) < rows["doc_id"].to_numpy()[owner]
         owner, end = owner[hit], place[stops][hit] + 1
-        end += rows["start"].to_numpy()[owner]
-        row = rows["row"].to_numpy()[owner]
-        if not len(end):
-            return pd.DataFrame({"row": [], "start": [], "end": []})
-        # Windows that follow one another are reported as one interval.
-        breaks = (np.diff(row, prepend=~row[:1]) != 0) | (np.diff(end, prepend=-9) != 1)
-        first = np.flatnonzero(breaks)
-        return pd.DataFrame({"row": row[first], "start": end[first] - window, "end": end[np.append(first[1:], len(end)) - 1]})
+        # Windows that follow one another in a segment are reported as one interval.
+        first = np.flatnonzero((np.diff(owner, prepend=-1) != 0) | (np.diff(end, prepend=-9) != 1))
+        last = np.append(first[1:], len(end)) - 1 if len(end) else first
+        return pd.DataFrame({"anchor": rows["anchor"].to_numpy()[owner[first]], "content": rows["content"].to_numpy()[owner[first]],
+                             "from": end[first] - window, "to": end[last]})
     return search
 
 
@@ -136,16 +133,22 @@ def repeated_passages(docs: DataFrame, window: int) -> DataFrame:
     copied = met.where("doc_id > first_doc").select("row", "start", (F.col("start") + F.col("windows") + window - 1).alias("end"))
 
     undecided = met.where("doc_id = first_doc AND open")
-    shards = max(1, math.ceil(undecided.count() / SHARD_SEGMENTS))
-    wanted = undecided.groupBy("row").agg(F.collect_list(F.struct("start", "windows", "anchor", "crowded")).alias("s"))
-    opened = stored(docs.join(wanted.select("row", "s.start", "s.windows", "s.anchor", "s.crowded"), "row").dropDuplicates(["row"])
-                    .mapInPandas(_open_segments(window), "row bigint, doc_id bigint, start int, anchor bigint, words binary"), "open-segments")
+    # A document may repeat a segment any number of times; one of them is opened.
+    one = undecided.groupBy("anchor", "content").agg(F.min(F.struct("row", "start", "windows", "crowded")).alias("s"))
+    chosen = stored(one.select("anchor", "content", "s.*"), "chosen-segments")
+    shards = max(1, math.ceil(chosen.count() / SHARD_SEGMENTS))
+    wanted = chosen.groupBy("row").agg(F.collect_list(F.struct("start", "windows", "anchor", "content", "crowded")).alias("chosen"))
+    opened = stored(docs.join(wanted, "row").dropDuplicates(["row"]).mapInPandas(
+        _open_segments(window), "doc_id bigint, anchor bigint, content bigint, at int, hash bigint, words binary"), "open-segments")
     searched = (opened.where("words IS NOT NULL").groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"))
-                      .applyInPandas(_search_shard(window), "row bigint, start int, end int"))
+                      .applyInPandas(_search_shard(window), "anchor bigint, content bigint, from int, to int"))
     single = opened.where("words IS NULL")
-    earliest = single.groupBy("anchor").agg(F.min("doc_id").alias("first_doc"))
-    alone = single.join(earliest, "anchor").where("doc_id > first_doc").select("row", "start", (F.col("start") + window).alias("end"))
-    return copied.unionAll(searched).unionAll(alone)
+    earliest = single.groupBy("hash").agg(F.min("doc_id").alias("first_doc"))
+    alone = single.join(earliest, "hash").where("doc_id > first_doc").select(
+        "anchor", "content", F.col("at").alias("from"), (F.col("at") + window).alias("to"))
+    inside = undecided.join(searched.unionAll(alone), ["anchor", "content"]).select(
+        "row", (F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("end"))
+    return copied.unionAll(inside)
 
 
 def without_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
