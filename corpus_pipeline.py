@@ -15,30 +15,40 @@ from tributary.llm.shared import read, stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects.
+
+    Rows with a NULL or empty text are scored like any other; repeated rows stay.
+    """
     model = queries.quality_model(spark, source_dir, docs)
     return quality.with_quality(docs, model, "_score").where(
         F.col("_score") >= quality.THRESHOLD).drop("_score")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    All texts without words, NULL ones included, are one group; of rows that
+    share an id one stays, and rows without an id all stay.
+    """
     return simhash.keep_one_per_group(docs, queries.SHINGLE_WORDS)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Mask the secrets in every text and count its characters again."""
+    """Mask the secrets in every text and count its characters again; a NULL text stays NULL."""
     masked = secrets.mask_secrets(docs, secrets.train(secrets.samples_from(docs)))
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Repeat or leave out documents until the sources have their target weights."""
+    """Repeat or leave out documents until the sources have their target weights.
+
+    Rows without words or without an id are never taken; a NULL source is one like any other.
+    """
     return mixing.mixed_documents(docs)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Turn every text into the ids of a sampled segmentation."""
+    """Turn every text into the ids of a sampled segmentation; a NULL text has none."""
     return pieces.encode(docs, pieces.PieceModel(pieces.model_path()), ["doc_id", "source"])
 
 
