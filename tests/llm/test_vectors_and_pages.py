@@ -3,9 +3,11 @@
 import math
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from tributary.llm import extraction, fixity, topk, vectors
+from tributary.llm.shared import connected_components
 
 SCHEMA = "vec_id bigint, embedding array<float>, label int, score string"
 
@@ -31,6 +33,46 @@ def test_top_k_equals_brute_force(spark):
         assert got == {i: sorted((-int(v @ w), j) for j, w in rows if j != i)[:k] for i, v in rows if i % 10 == 0}
 
 
+def test_top_k_in_several_blocks(spark, monkeypatch):
+    frame = spark.createDataFrame(_rows(), SCHEMA)
+    asked = F.col("vec_id") % 3 == 0
+    whole = set(topk.top_k(frame, asked, 5).collect())
+    for name, rows in (("BLOCK_ROWS", 20), ("ASKING_ROWS", 9)):
+        monkeypatch.setattr(topk, name, rows)
+    assert set(topk.top_k(frame, asked, 5).collect()) == whole and whole
+    assert not topk.top_k(frame.limit(0), asked, 5).count()
+
+
+def test_queries_scored_a_few_at_a_time(monkeypatch):
+    rng = np.random.default_rng(3)
+    rows = pd.DataFrame({"vec_id": [*range(7), *range(30)], "is_query": [True] * 7 + [False] * 30, "low": -100,
+                         "step": 3, "vector": list(rng.integers(-5, 5, (37, 4)).astype(float))})
+    whole = topk._select(4)(rows), topk._count(4)(rows)
+    monkeypatch.setattr(topk, "ROWS_AT_ONCE", 2)
+    assert len(whole[0]) == 28 and all(a.equals(b) for a, b in zip(whole, (topk._select(4)(rows), topk._count(4)(rows))))
+
+
+def test_components_of_hubs_chains_and_pairs(spark):
+    rng = np.random.default_rng(7)
+    hub = [(5000, i) for i in range(1, 3000)]
+    chain = [(i, i + 1) for i in range(10_000, 10_060)]
+    loose = [(int(a), int(b)) for a, b in rng.integers(20_000, 21_000, (600, 2))]
+    edges = hub + chain + loose + loose[:20]
+    smallest = {}
+    for a, b in edges:
+        if a != b:
+            smallest |= {a: smallest.get(a, a), b: smallest.get(b, b)}
+    changed = True
+    while changed:
+        changed = False
+        for a, b in edges:
+            if a != b and smallest[a] != smallest[b]:
+                smallest[a] = smallest[b] = min(smallest[a], smallest[b])
+                changed = True
+    got = connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()
+    assert len(got) == len(smallest) and dict(map(tuple, got)) == smallest
+
+
 def test_vector_links_equal_brute_force(spark):
     frame = spark.createDataFrame(_rows(), SCHEMA)
     unit = {r.vec_id: (np.array(r.embedding, float) / np.linalg.norm(r.embedding), r.label) for r in frame.collect()

@@ -12,6 +12,9 @@ from tributary.session import new_run_dir
 WORD = r"[^\x20\x09-\x0D]+"
 """A word: a run of anything but ASCII white space (what ``bytes.split()`` splits on)."""
 
+HUB_SHARE = 1000
+"""A node with more than one in so many edges of a graph is a hub."""
+
 
 def read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """The stored table ``<source_dir>/<table>.parquet``."""
@@ -49,32 +52,42 @@ def running_total(df: DataFrame, group: str, bucket: str, order: Sequence[Column
               .drop("_start", "_inside"))
 
 
+def _with_smallest(pairs: DataFrame, hub_degree: int) -> DataFrame:
+    """Add ``m``, the smallest v of each u, to pairs (u, v).
+
+    The pairs of a node with more than ``hub_degree`` of them stay where they
+    are and meet a broadcast list of such hubs instead.
+    """
+    smallest = pairs.groupBy("u").agg(F.min("v").alias("m"), F.count(F.lit(1)).alias("degree"))
+    hubs = F.broadcast(smallest.where(F.col("degree") > hub_degree).drop("degree"))
+    others = pairs.join(hubs, "u", "left_anti").join(smallest.drop("degree"), "u")
+    return pairs.join(hubs, "u").unionAll(others)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Component of every node of an undirected graph: columns node, component.
 
     ``edges`` has two integer columns a and b.  The component is the smallest
     node reachable.  Large-star and small-star steps alternate until every
     node hangs directly under its component's smallest node.  Each step is an
-    aggregation and a join on the node, so no neighbourhood is gathered in
-    one task, and the driver only sees two numbers per round.
+    aggregation and a join on the node.  Nodes that hold more than one edge in
+    ``HUB_SHARE`` are joined without a shuffle: there are at most twice as many
+    of them as that number.  The driver only sees two numbers per round.
     """
     pairs = (edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
                   .where("u > v").distinct().checkpoint())
-    seen = None
+    n_edges, seen = pairs.count(), None
     while True:
         both = pairs.select("u", "v").unionAll(pairs.select(F.col("v"), F.col("u")))
-        root = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        wide = (both.join(root, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-                    .where("u > v").distinct())
-        root = wide.groupBy("u").agg(F.min("v").alias("m"))
-        joined = wide.join(root, "u")
-        flat = F.when(F.col("v") == F.col("m"), F.struct("u", F.col("m").alias("v")))
-        flat = F.coalesce(flat, F.struct(F.col("v").alias("u"), F.col("m").alias("v")))
-        pairs = joined.select(flat.alias("e")).select("e.u", "e.v").distinct().checkpoint()
+        wide = (_with_smallest(both, n_edges // HUB_SHARE).where("v > u")
+                .select(F.col("v").alias("u"), F.least("u", "m").alias("v")).distinct())
+        flat = F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v"))
+        pairs = (_with_smallest(wide, n_edges // HUB_SHARE).select(flat.alias("u"), F.col("m").alias("v"))
+                 .distinct().checkpoint())
         now = pairs.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == seen:
             break
-        seen = now
+        n_edges, seen = now[0], now
     roots = pairs.select("v").distinct()
     return (pairs.select(F.col("u").alias("node"), F.col("v").alias("component"))
                  .unionAll(roots.select(F.col("v").alias("node"), F.col("v").alias("component"))))

@@ -21,6 +21,10 @@ from tributary.llm.shared import stored
 
 SCALE = 1024
 BLOCK_ROWS = 4096
+ASKING_ROWS = 16384
+"""Queries of one block: every row travels once for each such block in each pass."""
+ROWS_AT_ONCE = 1024
+"""Queries of a block that are scored together, which bounds a task's memory."""
 INTERVALS = 2048
 
 
@@ -39,42 +43,44 @@ def matrix(vectors: pd.Series, width: int = 0) -> np.ndarray:
     return out
 
 
-def _scores(rows: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray, np.ndarray]:
-    """Queries, candidate ids in ascending order, and whole-number scores; -inf for the query itself."""
+def _scores(rows: pd.DataFrame) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray]]:
+    """Some queries at a time, candidate ids in ascending order, and whole-number scores; -inf for the query itself."""
     asked = rows[rows["is_query"]]
     others = rows[~rows["is_query"]].sort_values("vec_id")
     width = max(map(len, rows["vector"]))
-    # Products of whole numbers stay exact in double precision up to 2**53.
-    scores = matrix(asked["vector"], width) @ matrix(others["vector"], width).T
-    ids = others["vec_id"].to_numpy()
-    scores[asked["vec_id"].to_numpy()[:, None] == ids[None, :]] = -np.inf
-    return asked, ids, scores
+    ids, candidates = others["vec_id"].to_numpy(), matrix(others["vector"], width).T
+    for at in range(0, len(asked), ROWS_AT_ONCE):
+        some = asked[at:at + ROWS_AT_ONCE]
+        # Products of whole numbers stay exact in double precision up to 2**53.
+        scores = matrix(some["vector"], width) @ candidates
+        scores[some["vec_id"].to_numpy()[:, None] == ids[None, :]] = -np.inf
+        yield some, ids, scores
 
 
 def _count(k: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     def count(rows: pd.DataFrame) -> pd.DataFrame:
-        asked, _, scores = _scores(rows)
-        found = []
-        for query, low, step, line in zip(asked["vec_id"], asked["low"], asked["step"], scores):
-            line = line[line >= low]
-            if len(line) > k:
-                # The k-th highest of all is no lower than the k-th highest here.
-                line = np.partition(line, len(line) - k)[-k:]
-            at, n = np.unique((line - low) // step, return_counts=True)
-            found.append(pd.DataFrame({"vec_id": query, "interval": at.astype(np.int64), "n": n}))
-        return pd.concat(found) if found else pd.DataFrame({"vec_id": [], "interval": [], "n": []})
+        found = [pd.DataFrame({"vec_id": [], "interval": [], "n": []}, dtype=np.int64)]
+        for asked, _, scores in _scores(rows):
+            for query, low, step, line in zip(asked["vec_id"], asked["low"], asked["step"], scores):
+                line = line[line >= low]
+                if len(line) > k:
+                    # The k-th highest of all is no lower than the k-th highest here.
+                    line = np.partition(line, len(line) - k)[-k:]
+                at, n = np.unique((line - low) // step, return_counts=True)
+                found.append(pd.DataFrame({"vec_id": query, "interval": at.astype(np.int64), "n": n}))
+        return pd.concat(found)
     return count
 
 
 def _select(k: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     def select(rows: pd.DataFrame) -> pd.DataFrame:
-        asked, ids, scores = _scores(rows)
-        found = []
-        for query, low, line in zip(asked["vec_id"], asked["low"], scores):
-            at = np.flatnonzero(line >= low)
-            at = at[np.argsort(-line[at], kind="stable")[:k]]
-            found.append(pd.DataFrame({"query_id": query, "vec_id": ids[at], "score": line[at].astype(np.int64)}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        found = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype=np.int64)]
+        for asked, ids, scores in _scores(rows):
+            for query, low, line in zip(asked["vec_id"], asked["low"], scores):
+                at = np.flatnonzero(line >= low)
+                at = at[np.argsort(-line[at], kind="stable")[:k]]
+                found.append(pd.DataFrame({"query_id": query, "vec_id": ids[at], "score": line[at].astype(np.int64)}))
+        return pd.concat(found)
     return select
 
 
@@ -95,7 +101,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, vec_id: str = "vec_id",
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
     n, n_queries, longest = rows.agg(F.count(F.lit(1)), F.count(F.when(F.col("is_query"), 1)), F.max(norm)).first()
     asked = rows.where("is_query").groupBy("vec_id").agg(F.min("vector").alias("vector"))
-    n_blocks, n_asking = (max(1, math.ceil(x / BLOCK_ROWS)) for x in (n, n_queries))
+    n_blocks, n_asking = max(1, math.ceil(n / BLOCK_ROWS)), max(1, math.ceil(n_queries / ASKING_ROWS))
     block = lambda blocks: F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
     every = lambda blocks: F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<bigint>"))
     reach = int((longest or 0) ** 2) + 1
