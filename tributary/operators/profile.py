@@ -1,10 +1,10 @@
 """Column profiles: row count, NULLs, exact distinct count, minimum and maximum.
 
-All columns of all tables are unpivoted into (table, column, value) rows and
-profiled by two aggregations: distinct values per column first (with partial
-aggregation, so a column with few values never moves many rows), then one row
-per column.  Minimum and maximum compare typed values (numbers and dates by
-value, text by code point) and are rendered as text.
+Everything but the distinct counts comes from one aggregation per table, which
+sends a single row from each partition.  Only different values are shuffled,
+each with a short number for its column, so a column with few values never
+moves many rows.  Minimum and maximum compare typed values (numbers and dates
+by value, text by code point) and are rendered as text.
 """
 
 from __future__ import annotations
@@ -22,58 +22,29 @@ def render(value: Column, data_type: T.DataType) -> Column:
     """Text form: plain digits for numbers, yyyy-MM-dd for dates, strings as is."""
     if isinstance(data_type, T.DateType):
         return F.date_format(value, "yyyy-MM-dd")
-    if isinstance(data_type, T.DecimalType):
-        return F.when(value.isNotNull(), value.cast("string"))
     return value.cast("string")
 
 
-def _order_key(value: Column, data_type: T.DataType) -> Column:
-    """A value whose natural ordering matches the column's ordering."""
-    if isinstance(data_type, (T.DecimalType, T.IntegralType)):
-        return value.cast("decimal(38,0)")
-    if isinstance(data_type, (T.FloatType, T.DoubleType)):
-        return value.cast("double")
-    if isinstance(data_type, T.DateType):
-        return F.unix_date(value).cast("decimal(38,0)")
-    if isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):
-        return F.unix_micros(value.cast("timestamp")).cast("decimal(38,0)")
-    return F.lit(None).cast("decimal(38,0)")
-
-
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per (table_name, column_name) with rows, nulls, distinct, min, max.
 
     An empty table has its columns listed with zero rows.
     """
-    cells = []
-    for name, df in tables.items():
-        entries = [F.struct(F.lit(f.name).alias("column_name"),
-                            render(F.col(f.name), f.dataType).alias("text"),
-                            _order_key(F.col(f.name), f.dataType).alias("num"),
-                            F.lit(isinstance(f.dataType, T.StringType)).alias("is_text"))
-                   for f in df.schema.fields]
-        cells.append(df.select(F.explode(F.array(*entries)).alias("c")).select(
-            F.lit(name).alias("table_name"), "c.column_name", "c.text", "c.num", "c.is_text"))
-    values = union_all(cells).groupBy("table_name", "column_name", "text").agg(
-        F.count(F.lit(1)).alias("n"), F.first("num").alias("num"),
-        F.first("is_text").alias("is_text"))
-    present = F.col("text").isNotNull()
-    found = values.groupBy("table_name", "column_name").agg(
-        F.sum("n").cast("bigint").alias("rows"),
-        F.coalesce(F.sum(F.when(~present, F.col("n"))), F.lit(0)).cast("bigint").alias("nulls"),
-        F.count("text").alias("distinct_values"),
-        F.first("is_text").alias("_is_text"),
-        F.min("text").alias("_min_text"), F.max("text").alias("_max_text"),
-        F.min_by("text", F.when(present, F.col("num"))).alias("_min_num"),
-        F.max_by("text", F.when(present, F.col("num"))).alias("_max_num"),
-    ).select(
-        "table_name", "column_name", "rows", "nulls", "distinct_values",
-        F.when(F.col("_is_text"), F.col("_min_text")).otherwise(F.col("_min_num"))
-         .alias("min_value"),
-        F.when(F.col("_is_text"), F.col("_max_text")).otherwise(F.col("_max_num"))
-         .alias("max_value"),
-    )
-    listed = [(name, column) for name, df in tables.items() for column in df.columns]
-    every = found.sparkSession.createDataFrame(listed, "table_name string, column_name string")
-    return every.join(found, ["table_name", "column_name"], "left").fillna(
-        0, ["rows", "nulls", "distinct_values"])
+    totals, values, first = [], [], 0
+    for table, rows in tables.items():
+        fields = list(enumerate(rows.schema.fields, first))
+        first += len(fields)
+        measured = rows.agg(F.count(F.lit(1)).alias("rows"), *[
+            F.struct(F.lit(n).alias("place"), F.lit(f.name).alias("column_name"), F.count(f.name).alias("present"),
+                     render(F.min(f.name), f.dataType).alias("min_value"),
+                     render(F.max(f.name), f.dataType).alias("max_value")).alias(f"_{n}") for n, f in fields])
+        totals.append(measured.select(F.lit(table).alias("table_name"), "rows",
+                                      F.explode(F.array(*[f"_{n}" for n, _ in fields])).alias("c"))
+                              .select("table_name", "rows", "c.*"))
+        cells = [F.struct(F.lit(n).alias("place"), render(F.col(f.name), f.dataType).alias("value")) for n, f in fields]
+        values.append(rows.select(F.explode(F.array(*cells)).alias("c")).select("c.*"))
+    distinct = (union_all(values).where(F.col("value").isNotNull()).distinct()
+                .groupBy("place").agg(F.count(F.lit(1)).alias("distinct_values")))
+    return union_all(totals).join(distinct, "place", "left").select(
+        "table_name", "column_name", "rows", (F.col("rows") - F.col("present")).alias("nulls"),
+        F.coalesce("distinct_values", F.lit(0).cast("bigint")).alias("distinct_values"), "min_value", "max_value")
