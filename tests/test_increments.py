@@ -1,7 +1,9 @@
 """Stored tables: reruns change nothing, redeliveries add nothing, layouts hold."""
 
+import datetime
 import os
 import tempfile
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -88,6 +90,17 @@ def _year_files(path):
     return found
 
 
+def test_partition_refresh_keeps_rows_that_name_no_file(spark, store):
+    """Order lines made up for the test; a batch row without a file replaces none of the base load."""
+    fields = "sls_ord_num string, sls_prd_key string, sls_cust_id bigint, sls_order_dt date, sls_ship_dt date, sls_due_dt date, " \
+             "sls_sales decimal(18,0), sls_quantity decimal(18,0), sls_price decimal(18,0)"
+    line = lambda number, *file: (number, "P", 1, datetime.date(2024, 5, 1), None, None, Decimal(2), Decimal(1), Decimal(2), *file)
+    increments.store_sales_by_year(spark.createDataFrame([line("A"), line("B")], fields), store, "by_year")
+    batch = spark.createDataFrame([line("C", None), line("D", "f")], f"{fields}, extract_file string")
+    increments.refresh_sales_years(batch, store, "by_year")
+    assert sorted(r.sls_ord_num for r in store.read("silver", "by_year").collect()) == ["A", "B", "C", "D"]
+
+
 def test_partition_refresh_touches_only_batch_years(spark, sf001, store):
     raw = RawLayer(spark, sf001)
     from tributary.plans import silver
