@@ -46,6 +46,13 @@ def test_inclusions_equal_plain_python(spark, odd):
     assert {tuple(r)[:6] for r in got} == expected and all(r.share == r.contained_values / r.distinct_values for r in got)
 
 
+def test_inclusions_of_more_columns_than_a_number_has_bits(spark):
+    wide = spark.range(3).selectExpr(*[f"id + {n} AS c{n}" for n in range(70)])
+    got = {(r.column_name, r.contained_values) for r in discovery.column_inclusions({"wide": wide, "one": spark.range(69, 72)}).collect()
+           if r.table_name == "wide"}
+    assert got == {("c67", 1), ("c68", 2), ("c69", 3)}
+
+
 def test_snapshots_of_locations(spark):
     """Ids and countries made up for the test."""
     made = lambda rows: spark.createDataFrame(rows, "CID string, CNTRY string")
