@@ -32,6 +32,17 @@ def test_dependencies_equal_plain_python(spark, odd):
     assert len(discovery.minimal_determinants(raw["erp_loc_a101"].limit(0))) == 2
 
 
+def test_most_dependencies_fall_on_a_fraction_of_the_rows(spark, monkeypatch):
+    """Orders made up for the test: an order has one customer, but for two rows; amounts follow from nothing."""
+    made = spark.range(6400).selectExpr("id div 2 AS order_no", "if(id < 4, id, id div 2 % 500) AS customer", "hash(id) % 1000 AS amount").checkpoint()
+    whole = discovery.minimal_determinants(made, fraction_rows=10**9)
+    counted = []
+    count = discovery._violations
+    monkeypatch.setattr(discovery, "_violations", lambda rows, rules: counted.extend(r for r in rules if r[0] is None) or count(rows, rules))
+    assert sorted(discovery.minimal_determinants(made, fraction_rows=100)) == sorted(whole)
+    assert ("customer", ("order_no",), 2) in whole and len(counted) < 9
+
+
 def test_inclusions_equal_plain_python(spark, odd):
     raw = RawLayer(spark, odd)
     tables = {t: raw[t] for t in ("crm_cust_info", "crm_prd_info", "erp_cust_az12", "erp_loc_a101", "erp_px_g1v2")}
