@@ -66,3 +66,18 @@ def test_ingest_and_revenue_survive_restarts(spark):
                        dt.date(2025, 7, 1): (2, Decimal(30))}
     late = revenue.late_lines(store.read("bronze", "sales_extract_stream")).collect()
     assert [(r["sls_ord_num"], r["days_late"]) for r in late] == [("SO4", 62)]
+
+
+def test_lines_of_one_file_are_validated_by_many_tasks(spark, monkeypatch):
+    root, tasks = tempfile.mkdtemp(prefix="run-", dir="/tmp"), []
+    monkeypatch.setattr(ingest, "validate_lines", lambda lines, check=ingest.validate_lines: (
+        tasks.append(lines.rdd.getNumPartitions()), check(lines))[1])
+    _deliver(spark, f"{root}/landing", "a.csv", dt.datetime(2025, 7, 1, 10),
+             [f"SO{i},P1,1,2025-06-10,,,100,1,100" for i in range(50)])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ingest.ingest_batch(spark.read.parquet(f"{root}/landing"), TableStore(spark, f"{root}/store"), "lines", "rejects")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert tasks == [8]
+    assert TableStore(spark, f"{root}/store").read("bronze", "lines").count() == 50

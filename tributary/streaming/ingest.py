@@ -31,32 +31,31 @@ REJECT_SCHEMA = T.StructType([
 KEYS = ["extract_file", "line_no"]
 
 
-FILE_GROUPS = 64
-"""Folders a sink is divided into by the name of the extract file."""
+def _append_new(rows: DataFrame, store: TableStore, layer: str, table: str, schema: T.StructType,
+                names: tuple[str, str]) -> None:
+    """Append the rows whose key is not stored yet.
 
-
-def _append_new(batch: DataFrame, store: TableStore, layer: str, table: str, schema: T.StructType) -> None:
-    """Append the rows of ``batch`` whose key is not stored yet, one per key.
-
-    Only the folders of the batch's own files are read.
+    ``names`` are the first and last extract file of the batch: stored files
+    that only hold others are skipped by their statistics.
     """
-    batch = batch.withColumn("file_group", F.pmod(F.xxhash64("extract_file"), F.lit(FILE_GROUPS)).cast("int"))
-    groups = [r[0] for r in batch.select("file_group").distinct().collect()]
-    stored = store.read(layer, table, T.StructType([*schema.fields, T.StructField("file_group", T.IntegerType())]))
-    known = stored.where(F.col("file_group").isin(groups)).select(*KEYS)
-    store.append(batch.dropDuplicates(KEYS).join(known, KEYS, "left_anti").select(*batch.columns), layer, table, ["file_group"])
+    known = store.read(layer, table, schema).where(F.col("extract_file").between(*map(F.lit, names)))
+    store.append(rows.join(known.select(*KEYS), KEYS, "left_anti").select(*schema.fieldNames()), layer, table)
 
 
 def ingest_batch(batch: DataFrame, store: TableStore, accepted_table: str,
                  rejects_table: str) -> None:
-    """Validate one micro-batch and append its new accepted and rejected lines."""
-    checked = validate_lines(batch).persist()
-    accepted = checked.where(F.col("reason").isNull()).select(
-        "extract_file", "line_no", *typed_fields(), "arrived_at")
-    rejects = checked.where(F.col("reason").isNotNull()).select(
-        "extract_file", "line_no", "line", "reason", "arrived_at")
-    _append_new(accepted, store, "bronze", accepted_table, EXTRACT_SALES_SCHEMA)
-    _append_new(rejects, store, "audit", rejects_table, REJECT_SCHEMA)
+    """Validate one micro-batch and append its new accepted and rejected lines.
+
+    A delivery may be a single large file that one task reads, so its lines
+    are first spread by key: validation and the search for copies run on all
+    cores, with one shuffle for both sinks.
+    """
+    checked = validate_lines(batch.repartition(*KEYS)).withColumn("accepted", F.col("reason").isNull())
+    checked = checked.select(*KEYS, *typed_fields(), F.when(~F.col("accepted"), F.col("line")).alias("line"),
+                             "reason", "arrived_at", "accepted").dropDuplicates([*KEYS, "accepted"]).persist()
+    names = tuple(checked.agg(F.min("extract_file"), F.max("extract_file")).first())
+    _append_new(checked.where("accepted"), store, "bronze", accepted_table, EXTRACT_SALES_SCHEMA, names)
+    _append_new(checked.where("NOT accepted"), store, "audit", rejects_table, REJECT_SCHEMA, names)
     checked.unpersist()
 
 
