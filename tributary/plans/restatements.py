@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tributary.functions.cleansing import match_key, month_start
+from tributary.operators.joins import left_join_skew_safe
 from tributary.operators.windows import latest_per_key
 from tributary.plans.history import FROM_THE_START, product_category_history
 from tributary.plans.silver import silver_sales
 from tributary.schemas import SUM_WHOLE
+from tributary.session import shared_dir
 from tributary.sources.store import TableStore
 
 LOG, UPDATES = "monthly_revenue_log", "monthly_revenue_updates"
@@ -27,7 +29,7 @@ FIGURE = ("order_month", "category_id")
 
 
 def dated_lines(sales: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Clean order lines summed per product, order date and day of arrival.
+    """Clean order lines with their product, order date and day of arrival.
 
     ``sales`` was there from the start; of ``arrivals``, accepted lines of
     extract files, a line sent again counts once, on its first day.
@@ -35,37 +37,59 @@ def dated_lines(sales: DataFrame, arrivals: DataFrame) -> DataFrame:
     once = latest_per_key(arrivals, ["extract_file", "line_no"], [F.col("arrived_at").asc_nulls_last()])
     first = silver_sales(sales.withColumn("arrived", F.lit(FROM_THE_START).cast("date")), ["arrived"])
     later = silver_sales(once.withColumn("arrived", F.col("arrived_at").cast("date")), ["arrived"])
-    return first.unionByName(later).groupBy(
-        match_key("sls_prd_key").alias("product"), F.col("sls_order_dt").alias("order_date"), "arrived").agg(
-        F.count(F.lit(1)).alias("lines"), F.coalesce(F.sum("sls_sales"), F.lit(0)).cast(SUM_WHOLE).alias("revenue"))
+    return first.unionByName(later).select(
+        match_key("sls_prd_key").alias("product"), F.col("sls_order_dt").alias("order_date"), "arrived",
+        F.coalesce("sls_sales", F.lit(0)).alias("revenue"))
+
+
+def with_gaps(periods: DataFrame) -> DataFrame:
+    """The periods of every product, and with a NULL category those in which it has no version.
+
+    The order dates of a product are cut where a version begins or ends; within
+    each range a gap lasts as long as no version is known for it.
+    """
+    ranges = periods.select("product", F.explode(F.array(
+        F.lit("0001-01-01").cast("date"), "valid_from", F.date_add("valid_to", 1))).alias("valid_from")).where(
+        F.col("valid_from").isNotNull()).distinct()
+    following = F.lead("valid_from").over(Window.partitionBy("product").orderBy("valid_from"))
+    ranges = ranges.withColumn("valid_to", F.date_sub(following, 1))
+    versions = periods.select("product", F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to"),
+                              "known_from", "known_to")
+    turns = ranges.join(versions, "product").where(
+        (F.col("_from") <= F.col("valid_from")) & (F.col("_to").isNull() | (F.col("_to") >= F.col("valid_from")))).select(
+        *ranges.columns, F.explode(F.array(
+            F.struct(F.col("known_from").alias("day"), F.lit(1).alias("sign")),
+            F.struct(F.col("known_to").alias("day"), F.lit(-1).alias("sign")))).alias("t")).select(*ranges.columns, "t.*")
+    start = ranges.select("*", F.lit(FROM_THE_START).cast("date").alias("day"), F.lit(0).alias("sign"))
+    changes = turns.where(F.col("day").isNotNull()).unionByName(start).groupBy(*ranges.columns, "day").agg(
+        F.sum("sign").alias("sign"))
+    in_order = Window.partitionBy("product", "valid_from").orderBy("day")
+    gaps = changes.withColumn("known", F.sum("sign").over(in_order)).withColumn("known_to", F.lead("day").over(in_order))
+    return periods.unionByName(gaps.where("known = 0").select(
+        "product", F.lit(None).cast("string").alias("category_id"), "valid_from", "valid_to",
+        F.col("day").alias("known_from"), "known_to"))
 
 
 def signed_changes(lines: DataFrame, periods: DataFrame) -> DataFrame:
     """What each day adds to and takes from every figure: day, order_month, category_id, lines, revenue.
 
     A line without a valid version counts for the NULL category, but only
-    while no version is known for it.
+    while no version is known for it.  Gaps are found among the versions, so
+    the lines are joined once and summed where they lie.
     """
-    valid = ((F.col("product") == F.col("_product")) & (F.col("valid_from") <= F.col("order_date"))
+    shared_dir(lines.sparkSession)
+    periods = with_gaps(periods).withColumnRenamed("product", "_product").checkpoint()
+    valid = ((F.col("valid_from") <= F.col("order_date"))
              & (F.col("valid_to").isNull() | (F.col("valid_to") >= F.col("order_date")))
              & (F.col("known_to").isNull() | (F.col("known_to") > F.col("arrived"))))
-    group = lines.columns
-    matched = lines.join(periods.withColumnRenamed("product", "_product"), valid)
-    turns = matched.select(*group, "category_id", F.explode(F.array(
-        F.struct(F.greatest("arrived", "known_from").alias("day"), F.lit(1).alias("sign")),
-        F.struct(F.col("known_to").alias("day"), F.lit(-1).alias("sign")))).alias("t")).select(
-        *group, "category_id", "t.day", "t.sign").where(F.col("day").isNotNull())
-    # How many versions a group of lines has after each day decides whether it is without one.
-    counted = (turns.select(*group, "day", "sign").unionAll(lines.select(*group, F.col("arrived").alias("day"), F.lit(0)))
-                    .groupBy(*group, "day").agg(F.sum("sign").alias("sign")))
-    in_order = Window.partitionBy("product", "order_date", "arrived").orderBy("day")
-    without = (F.sum("sign").over(in_order) == 0).cast("int")
-    unmatched = counted.withColumn("without", without).withColumn(
-        "sign", F.col("without") - F.coalesce(F.lag("without").over(in_order), F.lit(0)))
-    every = turns.unionByName(unmatched.select(*group, F.lit(None).cast("string").alias("category_id"), "day", "sign"))
-    return every.where("sign <> 0").groupBy("day", month_start("order_date").alias("order_month"), "category_id").agg(
-        F.sum(F.col("sign") * F.col("lines")).cast("bigint").alias("lines"),
-        F.sum(F.col("sign") * F.col("revenue")).cast(SUM_WHOLE).alias("revenue"))
+    turns = left_join_skew_safe(lines, periods, "product", "_product", condition=valid).select(
+        "order_date", "category_id", "revenue", F.explode(F.array(
+            F.struct(F.greatest("arrived", "known_from").alias("day"), F.lit(1).alias("sign")),
+            F.struct(F.col("known_to").alias("day"), F.lit(-1).alias("sign")))).alias("t"))
+    return turns.where(F.col("t.day").isNotNull()).groupBy(
+        F.col("t.day").alias("day"), month_start("order_date").alias("order_month"), "category_id").agg(
+        F.sum("t.sign").cast("bigint").alias("lines"),
+        F.sum(F.col("t.sign") * F.col("revenue")).cast(SUM_WHOLE).alias("revenue"))
 
 
 def revenue_log(store: TableStore) -> DataFrame:
