@@ -7,7 +7,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tributary.plans import restatements
+from tributary.plans import gold, restatements
 
 SALES = ("sls_ord_num string, sls_prd_key string, sls_cust_id bigint, sls_order_dt date, sls_ship_dt date, "
          "sls_due_dt date, sls_sales decimal(18,0), sls_quantity decimal(18,0), sls_price decimal(18,0)")
@@ -29,6 +29,14 @@ def _products(spark, *keys):
                                  "product_okey bigint, product_key string, category string")
 
 
+def test_only_lines_without_a_dimension_row_are_unmatched(spark):
+    sales = _sales(spark, ("SO1", "p1 ", 1), ("SO2", "P9", 1), ("SO3", "P1", 9), ("SO4", None, 1), ("SO5", "P1", None))
+    people = spark.createDataFrame([(1,), (1,)], "customer_id bigint")
+    found = gold.unmatched_lines(sales, people, _products(spark, "P1"))
+    assert sorted(r["sls_ord_num"] for r in found.collect()) == ["SO2", "SO3", "SO4", "SO5"]
+    assert "Exchange hashpartitioning" not in _plan(found)
+
+
 def test_days_without_a_known_version_are_found_among_the_versions(spark):
     # Until July 1 nothing is known of P1; then a version valid from 2024 on.
     first, since, known = dt.date(1900, 1, 1), dt.date(2024, 1, 1), dt.date(2025, 7, 1)
