@@ -7,7 +7,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tributary.plans import gold, restatements
+from tributary.plans import gold, reports, restatements
 
 SALES = ("sls_ord_num string, sls_prd_key string, sls_cust_id bigint, sls_order_dt date, sls_ship_dt date, "
          "sls_due_dt date, sls_sales decimal(18,0), sls_quantity decimal(18,0), sls_price decimal(18,0)")
@@ -37,6 +37,13 @@ def test_only_lines_without_a_dimension_row_are_unmatched(spark):
     assert "Exchange hashpartitioning" not in _plan(found)
 
 
+def test_orders_are_not_joined_with_themselves_to_pair_products(spark):
+    pairs = reports.products_bought_together(_sales(spark, ("SO1", "P1", 1), ("SO1", "p2", 1), ("SO1", "P3", 1), ("SO2", "P1", 1)))
+    assert sorted((r["product_a"], r["product_b"], r["orders_together"], r["orders_a"], r["lift"]) for r in pairs.collect()) == [
+        ("P1", "P2", 1, 2, 1.0), ("P1", "P3", 1, 2, 1.0), ("P2", "P3", 1, 1, 2.0)]
+    assert "SortMergeJoin" not in _plan(pairs)
+
+
 def test_days_without_a_known_version_are_found_among_the_versions(spark):
     # Until July 1 nothing is known of P1; then a version valid from 2024 on.
     first, since, known = dt.date(1900, 1, 1), dt.date(2024, 1, 1), dt.date(2025, 7, 1)

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tributary.functions.cleansing import match_key, month_start, whole_years_between
+from tributary.operators.joins import left_join_skew_safe
 from tributary.operators.ranking import dense_rank_within, rank_at_most, rows_below
+from tributary.operators.surrogate import number_rows
 from tributary.plans.silver import kept_order_lines, repaired_measures
 from tributary.schemas import SUM_WHOLE
 
@@ -244,20 +246,25 @@ def gross_margin_by_month(versioned: DataFrame) -> DataFrame:
 def products_bought_together(sales: DataFrame) -> DataFrame:
     """Every pair of products that share an order, with its lift over chance.
 
-    Orders are shuffled once, by order number; the pairs of an order, which
-    holds a few products, are built and counted where the order lies.
+    Products are numbered in the order of their keys.  An order becomes one
+    row with its products' numbers, and pairs are counted as numbers; the keys
+    are put back at the end.
     """
-    baskets = (sales.where(F.col("sls_prd_key").isNotNull())
-                    .select(F.col("sls_ord_num").alias("order_number"), match_key("sls_prd_key").alias("product"))
-                    .repartition("order_number").distinct().checkpoint(eager=True))
-    orders = baskets.select("order_number").distinct().count()
-    sizes = baskets.groupBy("product").agg(F.count(F.lit(1)).alias("orders"))
-    a, b = (baskets.select("order_number", F.col("product").alias(f"product_{side}")) for side in "ab")
-    pairs = (a.join(b, "order_number").where("product_a < product_b").groupBy("product_a", "product_b")
-              .agg(F.count(F.lit(1)).alias("orders_together")))
+    lines = sales.where(F.col("sls_prd_key").isNotNull()).select("sls_ord_num", match_key("sls_prd_key").alias("product"))
+    products = number_rows(lines.select("product").distinct(), [F.col("product")], "no").select(
+        F.col("product").alias("_product"), "no").checkpoint()
+    baskets = (left_join_skew_safe(lines, products, "product", "_product").groupBy("sls_ord_num")
+               .agg(F.array_sort(F.collect_set("no")).alias("held")).select("held").checkpoint())
+    orders = baskets.count()
+    sizes = baskets.select(F.explode("held").alias("no")).groupBy("no").agg(F.count(F.lit(1)).alias("orders"))
+    sizes = products.join(sizes, "no").checkpoint()
+    later = F.slice("held", F.col("at") + 2, F.size("held"))
+    pairs = (baskets.select("held", F.posexplode("held").alias("at", "a")).select("a", F.explode(later).alias("b"))
+                    .groupBy("a", "b").agg(F.count(F.lit(1)).alias("orders_together")))
     for side in "ab":
-        pairs = pairs.join(sizes.select(F.col("product").alias(f"product_{side}"),
-                                        F.col("orders").alias(f"orders_{side}")), f"product_{side}")
+        pairs = left_join_skew_safe(pairs, sizes.select(
+            F.col("no").alias(f"_{side}"), F.col("_product").alias(f"product_{side}"),
+            F.col("orders").alias(f"orders_{side}")), side, f"_{side}")
     lift = (F.col("orders_together").cast("double") * orders
             / (F.col("orders_a").cast("double") * F.col("orders_b")))
     return pairs.select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
