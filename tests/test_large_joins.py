@@ -37,6 +37,16 @@ def test_only_lines_without_a_dimension_row_are_unmatched(spark):
     assert "Exchange hashpartitioning" not in _plan(found)
 
 
+def test_buyers_are_counted_without_copies_of_the_lines(spark):
+    # Customer 1 has two dimension rows, customer 9 none.
+    sales = _sales(spark, ("SO1", "P1", 1), ("SO2", "p1", 1), ("SO3", "P1", 2), ("SO4", "P1", 9), ("SO5", "P2", None))
+    people = spark.createDataFrame([(1,), (1,), (2,)], "customer_id bigint")
+    totals = reports.product_totals(sales, people, _products(spark, "P1", "P2", "P3"))
+    assert {r["product_key"]: (int(r["revenue"]), int(r["units"]), r["buyers"]) for r in totals.collect()} == {
+        "P1": (60, 6, 2), "P2": (10, 1, 0)}
+    assert "Expand" not in _plan(totals)
+
+
 def test_orders_are_not_joined_with_themselves_to_pair_products(spark):
     pairs = reports.products_bought_together(_sales(spark, ("SO1", "P1", 1), ("SO1", "p2", 1), ("SO1", "P3", 1), ("SO2", "P1", 1)))
     assert sorted((r["product_a"], r["product_b"], r["orders_together"], r["orders_a"], r["lift"]) for r in pairs.collect()) == [

@@ -17,6 +17,7 @@ from tributary.operators.ranking import dense_rank_within, rank_at_most, rows_be
 from tributary.operators.surrogate import number_rows
 from tributary.plans.silver import kept_order_lines, repaired_measures
 from tributary.schemas import SUM_WHOLE
+from tributary.session import shared_dir
 
 
 def _sum_whole(c: str) -> F.Column:
@@ -50,25 +51,38 @@ def customer_behavior(flat: DataFrame) -> DataFrame:
         "customer_id", "orders", "revenue", "products", "first_order", "last_order")
 
 
-def product_totals(flat: DataFrame) -> DataFrame:
-    """Per current product: key, category, revenue, units and distinct buyers."""
-    return flat.where(F.col("product_okey").isNotNull()).groupBy("product_okey").agg(
-        F.first("product_key").alias("product_key"),
-        F.first("category").alias("category"),
-        _sum_whole("sales").alias("revenue"),
-        _sum_whole("quantity").alias("units"),
-        F.count_distinct("customer_id").alias("buyers"),
-    )
+def product_totals(sales: DataFrame, customers_dim: DataFrame, products_dim: DataFrame) -> DataFrame:
+    """Per current product: key, category, revenue, units and distinct buyers.
 
-
-def product_performance(flat: DataFrame) -> DataFrame:
+    Buyers are counted from the different pairs of product and customer alone,
+    without the amounts.  A customer with several dimension rows counts that
+    often in the sums, as in the fact.
+    """
+    lines = sales.where(F.col("sls_prd_key").isNotNull()).select(
+        match_key("sls_prd_key").alias("_pk"), "sls_cust_id", "sls_sales", "sls_quantity")
+    shared_dir(sales.sparkSession)
+    people = customers_dim.where(F.col("customer_id").isNotNull()).groupBy(
+        F.col("customer_id").alias("_customer")).agg(F.count(F.lit(1)).alias("_rows")).checkpoint()
+    rows = F.coalesce("_rows", F.lit(1))
+    sums = left_join_skew_safe(lines, people.where("_rows > 1"), "sls_cust_id", "_customer").groupBy("_pk").agg(
+        F.sum(F.col("sls_sales") * rows).cast(SUM_WHOLE).alias("revenue"),
+        F.sum(F.col("sls_quantity") * rows).cast(SUM_WHOLE).alias("units"))
+    pairs = lines.where(F.col("sls_cust_id").isNotNull()).select("_pk", "sls_cust_id").distinct()
+    buyers = pairs.join(people, F.col("sls_cust_id") == F.col("_customer")).groupBy("_pk").agg(
+        F.count(F.lit(1)).alias("buyers"))
+    return products_dim.withColumn("_pk", match_key("product_key")).join(sums, "_pk").join(buyers, "_pk", "left").select(
+        "product_okey", "product_key", "category", "revenue", "units", F.coalesce("buyers", F.lit(0)).cast("bigint").alias("buyers"))
+
+
+def product_performance(sales: DataFrame, customers_dim: DataFrame, products_dim: DataFrame) -> DataFrame:
     """Product totals with the dense revenue rank within the category."""
-    return dense_rank_within(product_totals(flat), ["category"], "revenue", "category_rank")
+    return dense_rank_within(product_totals(sales, customers_dim, products_dim), ["category"], "revenue", "category_rank")
 
 
-def top_products_per_category(flat: DataFrame, k: int = 5) -> DataFrame:
+def top_products_per_category(sales: DataFrame, customers_dim: DataFrame, products_dim: DataFrame,
+                              k: int = 5) -> DataFrame:
     """Best-selling current products by revenue per category, ties included."""
-    totals = product_totals(flat).where(F.col("revenue").isNotNull())
+    totals = product_totals(sales, customers_dim, products_dim).where(F.col("revenue").isNotNull())
     return rank_at_most(totals, ["category"], "revenue", k).select(
         "category", "product_okey", "product_key", "revenue", "rank")
 
