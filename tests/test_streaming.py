@@ -81,3 +81,14 @@ def test_lines_of_one_file_are_validated_by_many_tasks(spark, monkeypatch):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert tasks == [8]
     assert TableStore(spark, f"{root}/store").read("bronze", "lines").count() == 50
+
+
+def test_few_rows_are_stored_in_few_files(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    store = TableStore(spark, f"{root}/store")
+    _deliver(spark, f"{root}/landing", "a.csv", dt.datetime(2025, 7, 1, 10),
+             [f"SO{i},P1,1,2025-06-10,,,{'x' if i % 2 else 100},1,100" for i in range(50)])
+    ingest.ingest_batch(spark.read.parquet(f"{root}/landing"), store, "lines", "rejects")
+    for layer, table in (("bronze", "lines"), ("audit", "rejects")):
+        stored = store.read(layer, table)
+        assert (stored.count(), len(stored.inputFiles())) == (25, 1)

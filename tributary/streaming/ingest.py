@@ -36,10 +36,13 @@ def _append_new(rows: DataFrame, store: TableStore, layer: str, table: str, sche
     """Append the rows whose key is not stored yet.
 
     ``names`` are the first and last extract file of the batch: stored files
-    that only hold others are skipped by their statistics.
+    that only hold others are skipped by their statistics.  New rows are dealt
+    anew before they are written, so that the number of stored files follows
+    their size instead of the number of shuffle partitions.
     """
     known = store.read(layer, table, schema).where(F.col("extract_file").between(*map(F.lit, names)))
-    store.append(rows.join(known.select(*KEYS), KEYS, "left_anti").select(*schema.fieldNames()), layer, table)
+    new = rows.join(known.select(*KEYS), KEYS, "left_anti").select(*schema.fieldNames())
+    store.append(new.repartition("line_no"), layer, table)
 
 
 def ingest_batch(batch: DataFrame, store: TableStore, accepted_table: str,
@@ -48,11 +51,14 @@ def ingest_batch(batch: DataFrame, store: TableStore, accepted_table: str,
 
     A delivery may be a single large file that one task reads, so its lines
     are first spread by key: validation and the search for copies run on all
-    cores, with one shuffle for both sinks.
+    cores, with one shuffle for both sinks.  Of equal keys one whole line is
+    kept, as a single value: aggregating its columns one by one costs more
+    than the validation.
     """
     checked = validate_lines(batch.repartition(*KEYS)).withColumn("accepted", F.col("reason").isNull())
-    checked = checked.select(*KEYS, *typed_fields(), F.when(~F.col("accepted"), F.col("line")).alias("line"),
-                             "reason", "arrived_at", "accepted").dropDuplicates([*KEYS, "accepted"]).persist()
+    kept = F.struct(*typed_fields(), F.when(~F.col("accepted"), F.col("line")).alias("line"), "reason", "arrived_at")
+    checked = (checked.groupBy(*KEYS, "accepted").agg(F.first(kept).alias("kept"))
+                      .select(*KEYS, "accepted", "kept.*").persist())
     names = tuple(checked.agg(F.min("extract_file"), F.max("extract_file")).first())
     _append_new(checked.where("accepted"), store, "bronze", accepted_table, EXTRACT_SALES_SCHEMA, names)
     _append_new(checked.where("NOT accepted"), store, "audit", rejects_table, REJECT_SCHEMA, names)
