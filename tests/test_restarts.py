@@ -1,5 +1,6 @@
 """Stored tables after a stop between two writes, and loads bound by position."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -88,6 +89,25 @@ def test_extract_header_is_the_first_line_whatever_it_says(spark, root):
     assert [tuple(r)[:4] for r in rows] == [("A_B", "Bikes", '"Road" Bikes', "Yes"), tuple(columns.split(","))]
 
 
+def test_extract_values_are_converted_once(spark, root):
+    # Order lines made up for the test: odd days and numbers, blanks, wide text, a wrong field count.
+    fits, day = "SO1,P1,7,2024-02-29,20240301,,5,1,5", "2024-02-29"
+    lines = [fits, ",,,,,,,,", fits.replace(day, "2023-02-29"), fits.replace(day, " 2024-02-29"), fits.replace(day, "2024-2-29"),
+             fits.replace(",7,", ",7.0,"), fits.replace("P1", "P" * 51 + "  "), fits.replace("P1", "P" * 50 + "  "), fits + ","]
+    with open(f"{root}/lines.csv", "w", newline="") as file:
+        file.write("\r\n".join(["header", *lines]) + "\r\n")
+    read = read_extract(spark, f"{root}/lines.csv", "crm_sales_details")
+    rows = read.collect()
+    assert [r.reason for r in rows] == [None, None, "bad_value:sls_order_dt", "bad_value:sls_order_dt", "bad_value:sls_order_dt",
+                                        "bad_value:sls_cust_id", "too_long:sls_prd_key", None, "field_count"]
+    assert [r.accepted for r in rows] == [r.reason is None for r in rows]
+    assert tuple(rows[0])[:9] == ("SO1", "P1", 7, dt.date(2024, 2, 29), dt.date(2024, 3, 1), None, 5, 1, 5)
+    assert tuple(rows[1])[:9] == (None,) * 9
+    plan = read._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 4 + 2 * 3   # four numbers, three dates in two formats
+    assert plan.count("split(") == 1
+
+
 @pytest.mark.parametrize("rejects,status", [(10, "loaded"), (11, "failed")])
 def test_raw_load_reports_every_table_and_the_batch(spark, root, rejects, status):
     _category_extract(root, ["h", "A_B,Bikes,Road,Yes", *["too,few"] * rejects])

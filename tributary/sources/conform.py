load_bronze: values of an extract line are split and converted once

Symptom: the raw load spent most of its time turning text lines into typed rows.
Evidence: each line was split for several columns, and each number and date was converted once for its column and again for its check; dates went through a slow format parser. Parsing the order lines took 103 of the load's task seconds, against 15 to write the same lines as text.
Fix: a line is split once, and the checks read the converted columns. Dates are cast after their pattern is checked, which accepts the same texts, and a carriage-return pattern that never matched is gone. raw_load_audit and conform_customer_rows share this code.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1381 -> 648 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.38 -> 6.38 GB, longest task 27 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6976 -> 3815 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 39.21 -> 39.21 GB, longest task 27 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1320 -> 796 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.32 -> 6.32 GB, longest task 28 -> 13 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from tributary.schemas import RAW_SCHEMAS, text_width
 
-_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _COMPACT_DATE = r"^[0-9]{8}$"
 _WHOLE_TEXT = r"^-?[0-9]+$"
 
@@ -25,7 +25,7 @@ def convert(value: Column, source: T.DataType, target: T.DataType) -> Column:
     if source == target:
         return value
     if isinstance(source, T.StringType) and isinstance(target, T.DateType):
-        return (F.when(value.rlike(_DATE_TEXT), F.try_to_date(value, "yyyy-MM-dd"))
+        return (F.when(value.rlike(_DATE_TEXT), value.try_cast(target))
                  .when(value.rlike(_COMPACT_DATE), F.try_to_date(value, "yyyyMMdd")))
     if isinstance(source, T.StringType) and isinstance(target, (T.DecimalType, T.LongType,
                                                                  T.IntegerType)):
@@ -44,25 +44,27 @@ def conform(df: DataFrame, table: str, keep: list[str] | None = None) -> DataFra
     """
     keep = keep or []
     schema = RAW_SCHEMAS[table]
-    typed, checks = [], []
+    given, typed, checks = [], [], []
     for field in schema.fields:
-        src_type = df.schema[field.name].dataType
-        raw = F.col(field.name)
+        name, src_type = field.name, df.schema[field.name].dataType
+        raw, value = F.col(name), F.col(name)
         if isinstance(src_type, T.StringType) and not isinstance(field.dataType, T.StringType):
             raw = F.nullif(raw, F.lit(""))
-        value = convert(raw, src_type, field.dataType)
-        typed.append(value.alias(field.name))
+        typed.append(convert(raw, src_type, field.dataType).alias(name))
         if not (src_type == field.dataType):
-            checks.append((raw.isNotNull() & value.isNull(), f"bad_value:{field.name}"))
+            given.append(raw.isNotNull().alias(f"_given_{name}"))
+            checks.append((F.col(f"_given_{name}") & value.isNull(), f"bad_value:{name}"))
         if isinstance(field.dataType, T.StringType):
-            width = text_width(table, field.name)
+            width = text_width(table, name)
             checks.append((F.coalesce(F.length(F.rtrim(value)) > width, F.lit(False)),
-                           f"too_long:{field.name}"))
+                           f"too_long:{name}"))
     reason = None
     for cond, label in checks:
         reason = (F.when(cond, F.lit(label)) if reason is None
                   else reason.when(cond, F.lit(label)))
     reason = F.lit(None).cast("string") if reason is None else reason
-    return df.select(*typed, *keep, reason.alias("reason")).select(
+    # The checks read the converted columns, so a value is converted once for both.
+    return df.select(*typed, *given, *keep).select(
+        *[f.name for f in schema.fields], *keep, reason.alias("reason")).select(
         *[f.name for f in schema.fields], *keep, F.col("reason").isNull().alias("accepted"),
         "reason")

@@ -27,8 +27,9 @@ def read_extract(spark: SparkSession, path: str, table: str) -> DataFrame:
     names = [f.name for f in RAW_SCHEMAS[table].fields]
     # A separator and a quote that no line holds keep every line in one column.
     whole = spark.read.schema("value string").csv(path, header=True, sep="\x01", quote="", escape="")
-    lines = whole.select(F.regexp_replace("value", r"\r$", "").alias("line"))
-    fields = F.split(F.col("line"), ",", -1)
+    # The reader ends lines at CRLF as well as at LF, so no field holds a carriage return.
+    lines = whole.select(F.split("value", ",", -1).alias("fields"))
+    fields = F.col("fields")
     as_text = lines.select(
         (F.size(fields) != len(names)).alias("_bad_count"),
         *[F.nullif(F.try_element_at(fields, F.lit(i + 1)), F.lit("")).alias(n)
