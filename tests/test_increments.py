@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tributary import jobs
 from tributary.plans import increments, warehouse
+from tributary.schemas import RAW_TABLES
 from tributary.sources import extract_lines
 from tributary.sources.raw import RawLayer, read_table
 from tributary.sources.store import TableStore
@@ -145,6 +146,23 @@ def test_warehouse_refresh_resumes(spark, sf0001, store):
     assert [r.check_name for r in store.read("audit", "gold_quality").collect()]
 
 
+def test_refresh_counts_stored_tables_once(spark, sf0001, store, monkeypatch):
+    raw, reads, read = RawLayer(spark, sf0001), [], TableStore.read
+    tables = {t: raw[t] for t in RAW_TABLES}
+    monkeypatch.setattr(TableStore, "read", lambda self, *a: reads.append(a[:2]) or read(self, *a))
+    # A first attempt, made up for the test, stores fewer customers and stops at the locations.
+    broken = {**tables, "crm_cust_info": tables["crm_cust_info"].limit(5), "erp_loc_a101": tables["erp_loc_a101"].withColumn(
+        "CNTRY", F.raise_error(F.lit("unreadable")).cast("string"))}
+    with pytest.raises(Exception, match="unreadable"):
+        warehouse.warehouse_refresh(spark, broken, store, "run-1")
+    reads.clear()
+    found = warehouse.warehouse_refresh(spark, tables, store, "run-1").collect()
+    # Order lines are counted, joined and checked; the fact is checked, and counted by name.
+    assert reads.count(("silver", "silver_sales")) == 3 and reads.count(("gold", "fact_sales")) == 1
+    assert len(found) == 9
+    assert all(r.row_count == read(store, r.layer, r.object_name).count() for r in found)
+
+
 def test_fact_export_rerun_gives_same_folders(spark, sf0001):
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/fact"
     fact = jobs.fact_sales(spark, sf0001)

@@ -171,8 +171,8 @@ def load_silver(spark: SparkSession, raw: Mapping[str, DataFrame], store: TableS
         report.append((run_id, "silver", name, "ok", written, 0,
                        int(time.perf_counter() - start), None))
     record_load(store, report)
-    return (load_report(store, run_id)
-            .select("table_name", F.col("rows").alias("rows_written")))
+    return spark.createDataFrame([(table, rows) for _, _, table, _, rows, *_ in report],
+                                 "table_name string, rows_written bigint")
 
 
 def stored_clean(store: TableStore) -> dict[str, DataFrame]:
@@ -244,7 +244,8 @@ def warehouse_refresh(spark: SparkSession, raw: Mapping[str, DataFrame], store:
     Stages run in order and each is logged when it finishes; rerunning with
     the same ``run_id`` skips finished stages, so a stopped run resumes and
     ends with the same tables as an uninterrupted one.  Returns (layer,
-    object_name, row_count) for the six clean tables and three gold objects.
+    object_name, row_count) for the six clean tables and three gold objects;
+    only tables stored by an earlier call are counted again for it.
     """
     loaded_at = loaded_at or now_utc()
     log = store.read("audit", "run_log", RUN_LOG_SCHEMA)
@@ -257,14 +258,17 @@ def warehouse_refresh(spark: SparkSession, raw: Mapping[str, DataFrame], store:
         store.append(spark.createDataFrame([(run_id, name, now_utc())], RUN_LOG_SCHEMA),
                      "audit", "run_log")
 
-    stage("load_silver", lambda: load_silver(spark, raw, store, as_of, loaded_at, run_id))
-    stage("publish_gold", lambda: publish_gold(spark, store, database))
+    counted: dict[str, int] = {}
+    stage("load_silver", lambda: counted.update(
+        load_silver(spark, raw, store, as_of, loaded_at, run_id).collect()))
+    stage("publish_gold", lambda: counted.update(
+        (name.removeprefix(f"{database}."), rows) for name, rows in publish_gold(spark, store, database).collect()))
     stage("silver_checks", lambda: store.full_refresh(
         silver_quality_report(stored_clean(store), raw), "audit", "silver_quality"))
     stage("gold_checks", lambda: store.full_refresh(
         gold_quality_report(*[store.read("gold", g) for g in GOLD_OBJECTS]),
         "audit", "gold_quality"))
-    rows = [("silver", name, store.read("silver", name).count())
-            for name in SILVER_TABLES.values()]
-    rows += [("gold", name, store.read("gold", name).count()) for name in GOLD_OBJECTS]
+    stored = [*(("silver", name) for name in SILVER_TABLES.values()), *(("gold", name) for name in GOLD_OBJECTS)]
+    rows = [(layer, name, counted[name] if name in counted else store.read(layer, name).count())
+            for layer, name in stored]
     return spark.createDataFrame(rows, "layer string, object_name string, row_count bigint")
