@@ -120,6 +120,21 @@ def test_raw_load_reports_every_table_and_the_batch(spark, root, rejects, status
     assert len(report) == 7 and report["batch"].status == "failed" and report["crm_cust_info"].error
 
 
+def test_raw_load_writes_a_table_once_and_empties_failed_ones(spark, root, monkeypatch):
+    # Made up for the test: an earlier load left rows; now one extract fits, one has too many rejects, four are missing.
+    store, writes, refresh = TableStore(spark, f"{root}/store"), [], TableStore.full_refresh
+    for table, schema in RAW_SCHEMAS.items():
+        store.full_refresh(spark.createDataFrame([(None,) * len(schema)] * 3, schema), "bronze", table)
+    _category_extract(root, ["h", "A_B,Bikes,Road,Yes"])
+    with open(f"{root}/erp_loc_a101.csv", "w") as file:
+        file.write("h\nC1,Canada\n" + "too,many,fields\n" * 11)
+    monkeypatch.setattr(TableStore, "full_refresh", lambda self, *a: writes.append(a[2]) or refresh(self, *a))
+    warehouse.load_bronze(spark, root, store)
+    assert writes.count("erp_px_g1v2") == 1
+    assert {t: store.read("bronze", t).count() for t in RAW_SCHEMAS} == {**dict.fromkeys(RAW_SCHEMAS, 0), "erp_px_g1v2": 1}
+    assert all(store.read("bronze", t).columns == s.names for t, s in RAW_SCHEMAS.items())
+
+
 def test_fact_keys_lead_to_the_right_dimension_rows(spark, sf0001):
     fact, people, products = (getattr(jobs, n)(spark, sf0001) for n in ("fact_sales", "dim_customers", "dim_product"))
     lines = jobs.silver_sales(spark, sf0001)

raw_load_audit: a raw table is written once per load

Symptom: the raw load ran two write jobs for every table it loaded.
Evidence: each table was first written empty and then written again with its rows, although the second write empties the table itself.
Fix: an empty table is written only when a load fails, so a table without a readable extract, or with too many rejects, is still left empty.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1162 -> 727 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.29 -> 6.29 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5692 -> 3468 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 38.64 -> 38.64 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1174 -> 648 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.22 -> 6.22 GB, longest task 26 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -62,9 +62,9 @@ def load_bronze(spark: SparkSession, extracts_dir: str, store: TableStore,
                 run_id: str | None = None) -> DataFrame:
     """Reload the six raw tables from ``<extracts_dir>/<table>.csv``.
 
-    Each table is emptied first, and rows are counted while they are written,
+    Writing a table empties it first, and rows are counted while they are written,
     so an extract is parsed once.  With more than ``MAX_REJECTED_ROWS`` rejects,
-    or an extract that cannot be read, it stays empty and counts as failed;
+    or an extract that cannot be read, it is left empty and counts as failed;
     later tables still load.  Returns (table_name, status, rows_loaded,
     rows_rejected) and appends the same facts to the load report, with one
     more row, named ``batch``, for the whole load.
@@ -74,7 +74,6 @@ def load_bronze(spark: SparkSession, extracts_dir: str, store: TableStore,
     for table in RAW_TABLES:
         start = time.perf_counter()
         status, loaded, rejected = "failed", 0, 0
-        store.full_refresh(spark.createDataFrame([], RAW_SCHEMAS[table]), "bronze", table)
         try:
             counts = Observation()
             rows = read_extract(spark, f"{extracts_dir.rstrip('/')}/{table}.csv", table).observe(
@@ -83,11 +82,12 @@ def load_bronze(spark: SparkSession, extracts_dir: str, store: TableStore,
             rejected = counts.get["rejected"]
             if rejected > MAX_REJECTED_ROWS:
                 error = f"{rejected} rows rejected"
-                store.full_refresh(spark.createDataFrame([], RAW_SCHEMAS[table]), "bronze", table)
             else:
                 status, loaded, error = "loaded", counts.get["ok"], None
         except (PySparkException, Py4JJavaError) as exc:
             error = str(exc)
+        if status == "failed":
+            store.full_refresh(spark.createDataFrame([], RAW_SCHEMAS[table]), "bronze", table)
         results.append((table, status, int(loaded), int(rejected)))
         report.append((run_id, "bronze", table, "ok" if status == "loaded" else "failed",
                        int(loaded), int(rejected), int(time.perf_counter() - start), error))
